@@ -26,7 +26,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return float(f"{v:.9g}")
+        return v
     if isinstance(v, Decimal):
         return v.normalize() if v == v else v
     if isinstance(v, (bytes, bytearray, memoryview)):
@@ -36,6 +36,30 @@ def _norm(v):
     return v
 
 
+def _exact(rows):
+    return [tuple(None if isinstance(x, float) else x for x in r) for r in rows]
+
+
+def _floats_close(a, b) -> bool:
+    """Rows already match on their non-float fields; compare floats with a relative tolerance."""
+    def groups(rows):
+        out = {}
+        for r in rows:
+            key = tuple(None if isinstance(x, float) else x for x in r)
+            out.setdefault(key, []).append(tuple(x for x in r if isinstance(x, float)))
+        return {k: sorted(v) for k, v in out.items()}
+
+    ga, gb = groups(a), groups(b)
+    for key, fa in ga.items():
+        fb = gb.get(key, [])
+        if len(fa) != len(fb):
+            return False
+        for x, y in zip(fa, fb):
+            if not all(math.isclose(p, q, rel_tol=1e-9, abs_tol=1e-12) for p, q in zip(x, y)):
+                return False
+    return True
+
+
 def rows_of(df) -> tuple[list[str], list[tuple]]:
     return df.columns, [tuple(_norm(x) for x in r) for r in df.collect()]
 
@@ -46,8 +70,8 @@ def assert_matches(df, base_dir: str, sql: str, ordered_by: list[str] | None = N
     d_cols, d_raw = duck(base_dir, sql)
     d_rows = [tuple(_norm(x) for x in r) for r in d_raw]
     assert s_cols == d_cols, (s_cols, d_cols)
-    cs, cd = Counter(s_rows), Counter(d_rows)
-    if cs != cd:
+    cs, cd = Counter(_exact(s_rows)), Counter(_exact(d_rows))
+    if cs != cd or not _floats_close(s_rows, d_rows):
         only_s = list((cs - cd).elements())[:5]
         only_d = list((cd - cs).elements())[:5]
         raise AssertionError(
