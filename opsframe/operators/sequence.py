@@ -37,21 +37,24 @@ def neighbor_by_key(
     direction: str = "next",
     prefix: str = "nb_",
     width: int = DEFAULT_CHUNK_WIDTH,
+    tiebreak: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``prefix + c`` for ``order`` and each ``carry`` column of the neighbouring row.
 
-    ``order`` must be an integer column that is unique within a key. Rows without a
-    neighbour get NULLs. ``direction`` is ``"next"`` or ``"prev"``.
+    ``order`` is an integer column; rows are ordered by it and then by ``tiebreak``. The
+    chunk bound of ``width`` rows holds when ``order`` is unique within a key, otherwise
+    ties add to it. Rows without a neighbour get NULLs. ``direction`` is ``"next"`` or
+    ``"prev"``.
     """
     if direction not in ("next", "prev"):
         raise ValueError("direction must be 'next' or 'prev'")
     keys = list(keys)
-    fields = [order, *carry]
+    fields = [order, *tiebreak, *carry]
     chunk = "_nb_chunk"
     shift = F.lead if direction == "next" else F.lag
     staged = df.withColumn(chunk, F.floor(F.col(order) / F.lit(width)).cast("long"))
 
-    within = Window.partitionBy(*keys, chunk).orderBy(order)
+    within = Window.partitionBy(*keys, chunk).orderBy(order, *tiebreak)
     local = staged.withColumns({f"_nb_l_{c}": shift(c).over(within) for c in fields})
 
     edge_agg = F.min if direction == "next" else F.max
