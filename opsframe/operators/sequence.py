@@ -26,6 +26,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from opsframe.session import ensure_checkpoint_dir
+
 DEFAULT_CHUNK_WIDTH = 1 << 16
 
 
@@ -84,6 +86,7 @@ def dense_number(
     The order must be total (unique) for the numbering to be deterministic.
     """
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
     staged = (
