@@ -271,3 +271,7 @@ CUSTOMER_AGES_SQL = COMMITTED_SQL + f"""
 SELECT customer_key, birth_date, CAST(year(DATE '2025-01-01') - year(birth_date) AS INTEGER) AS age
 FROM ({_state_sql(None)})
 """
+
+REJECTED_TRANSACTIONS_SQL = COMMITTED_SQL + """
+SELECT DISTINCT txn_id FROM committed WHERE op = 'D'
+"""
