@@ -88,9 +88,14 @@ def totals_for_country(
     buyers = customer.join(chosen, customer.c_nationkey == chosen.n_nationkey).select(
         F.col("c_custkey").alias("buyer"), F.col("n_name").alias("country")
     )
-    facts = line_facts(orders, lineitem, part)
+    # The country's orders are selected before the line join, so only their lines are read
+    # past the scan.
+    heads = orders.join(buyers, orders.o_custkey == buyers.buyer).select("o_orderkey", "country")
+    lines = lineitem.select("l_orderkey", "l_partkey", F.col("l_quantity").cast("int").alias("quantity"))
+    products = part.select("p_partkey", to_money("p_retailprice").alias("price"))
     return (
-        facts.join(buyers, facts.custkey == buyers.buyer)
+        lines.join(heads, lines.l_orderkey == heads.o_orderkey)
+        .join(products, F.col("l_partkey") == products.p_partkey)
         .groupBy("country")
         .agg(*_measures())
     )

@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -78,17 +80,21 @@ def test_committed_changes_and_versions_small_feed(spark):
     assert [(r.customer_key, r.first_name) for r in state] == [(10, "a2")]
 
 
+def same_rows(a, b) -> bool:
+    return Counter(map(tuple, a.collect())) == Counter(map(tuple, b.collect()))
+
+
 def test_apply_equals_full_build_and_merge_is_idempotent(spark, sf001):
     full = h.temporal_build(spark, sf001)
     applied = h.temporal_apply(spark, sf001)
-    assert full.exceptAll(applied).count() == 0 and applied.exceptAll(full).count() == 0
+    assert same_rows(full, applied)
     untracked = h.temporal_apply(spark, sf001, track=False)
     assert untracked.filter(~F.col("is_current")).count() == 0
     changes = h.committed(spark, sf001)
     batch = changes.filter(F.col("change_seq") > h.DEFAULT_CUT)
     once = h.current_state_merge(spark, sf001)
     twice = ch.merge_batch(once, batch, "customer_key", h.CUSTOMER_PAYLOAD)
-    assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
+    assert same_rows(once, twice)
 
 
 def test_versions_never_overlap(spark, sf001):
@@ -105,7 +111,7 @@ def test_diff_replays_to_current(spark, sf001):
     cur = ch.state_at(changes, "customer_key", h.CUSTOMER_PAYLOAD, F.lit("2024-10-01").cast("timestamp_ntz")).drop("change_seq")
     diff = ch.diff_states(base, cur, "customer_key", h.CUSTOMER_PAYLOAD)
     replayed = ch.apply_diff(base, diff, "customer_key", h.CUSTOMER_PAYLOAD)
-    assert replayed.exceptAll(cur).count() == 0 and cur.exceptAll(replayed).count() == 0
+    assert same_rows(replayed, cur)
 
 
 def test_purge_refused_while_tracking(spark, sf001):
