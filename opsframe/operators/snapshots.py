@@ -50,9 +50,17 @@ def row_differences(source: DataFrame, copy: DataFrame, cols: Sequence[str] | No
 
 
 def verify_copy(source: DataFrame, copy: DataFrame, key: str, buckets: int = 64) -> dict:
-    """Bucket summary, row detail and the copy's file list."""
-    return {
-        "buckets": compare_buckets(source, copy, key, buckets),
-        "rows": row_differences(source, copy),
-        "files": copy.inputFiles(),
-    }
+    """Bucket summary, row detail and the copy's file list.
+
+    The bucket checksums run first; the row-level comparison then reads only the buckets
+    whose count or checksum differ, so identical parts of large tables are never joined
+    row by row. At most ``buckets`` bucket numbers reach the driver.
+    """
+    summary = compare_buckets(source, copy, key, buckets)
+    differing = [r["bucket"] for r in summary.select("bucket").collect()]
+    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets))
+    if differing:
+        rows = row_differences(source.filter(bucket.isin(*differing)), copy.filter(bucket.isin(*differing)))
+    else:
+        rows = row_differences(source.limit(0), copy.limit(0))
+    return {"buckets": summary, "rows": rows, "files": copy.inputFiles()}

@@ -47,9 +47,18 @@ def feed_constraint_check(
     spark: SparkSession, base_dir: str, key: Sequence[str] = FEED_KEY,
     not_null: Sequence[str] = FEED_NOT_NULL, max_len: dict[str, int] | None = None,
 ) -> DataFrame:
-    """Duplicate keys, missing required values and over-long text in the customer feeds."""
+    """Duplicate keys, missing required values and over-long text in the customer feeds.
+
+    Violating rows are written to a quarantine dataset and the rest to a clean dataset
+    before the report is returned.
+    """
     feeds = read_table(spark, base_dir, "feed_customers")
-    return dml.check_constraints(feeds, key, not_null, FEED_MAX_LEN if max_len is None else max_len)
+    limits = FEED_MAX_LEN if max_len is None else max_len
+    clean, bad = dml.quarantine(feeds, key, not_null, limits)
+    folder = work_path(spark, "feed-checks")
+    clean.write.parquet(f"{folder}/clean")
+    bad.write.parquet(f"{folder}/quarantine")
+    return dml.check_constraints(feeds, key, not_null, limits)
 
 
 # Reference SQL (DuckDB) ----------------------------------------------------------------

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from opsframe.functions.dates import ts
 from opsframe.operators import ranges as rg
 from opsframe.session import work_path
+from opsframe.sources import sinks
 from opsframe.sources.tables import read_table
 
 # Default quarterly boundaries of the rental orders' range partitions.
@@ -78,6 +79,70 @@ def switch_in(
     return spark.read.parquet(table_path)
 
 
+# Physical layout keyed by range start. Directories are named by the lower bound of the
+# range their rows were written under; range numbers are derived from the current bounds
+# when the table is read. Removing a bound (merge) therefore moves no data, and adding one
+# (split) rewrites only the directory of the range being split.
+RANGE_START = "range_start"
+FIRST_START = "0001-01-01"
+
+
+def range_start(col, bounds: Sequence[str]):
+    out = F.lit(FIRST_START)
+    for b in bounds:
+        out = F.when(col >= ts(b), F.lit(b)).otherwise(out)
+    return out
+
+
+def store_by_range_start(df: DataFrame, col: str, bounds: Sequence[str], path: str) -> DataFrame:
+    rg.as_bounds(bounds)
+    df.withColumn(RANGE_START, range_start(F.col(col), bounds)).write.mode("overwrite").partitionBy(
+        RANGE_START).parquet(path)
+    return read_by_range_start(df.sparkSession, path)
+
+
+def read_by_range_start(spark: SparkSession, path: str) -> DataFrame:
+    # Directory values are read back as text, so they compare with bounds as written.
+    return spark.read.parquet(path).withColumn(RANGE_START, F.col(RANGE_START).cast("string"))
+
+
+def numbered_by_bounds(stored: DataFrame, col: str, bounds: Sequence[str]) -> DataFrame:
+    """Rows of a range-start table with their range number under ``bounds``."""
+    return stored.withColumn("partition_number", rg.partition_number(F.col(col), bounds))
+
+
+def split_stored_range(spark: SparkSession, path: str, col: str, bounds: Sequence[str], at: str) -> list[str]:
+    """Add bound ``at``; only the directory of the range holding ``at`` is rewritten.
+
+    Step one writes the rows at or above ``at`` to the new range's directory; step two
+    overwrites the old directory with the rows below ``at``. Spark's job commit marks a
+    finished write with ``_SUCCESS``, so a rerun after a failure -- or of a finished split --
+    takes the upper rows from the new directory once it is committed and from the old one
+    otherwise, and produces the same table.
+    """
+    if at in bounds:
+        raise ValueError(f"{at} is already a bound")
+    new_bounds = sorted([*bounds, at], key=rg._parse)
+    i = new_bounds.index(at)
+    lower = new_bounds[i - 1] if i > 0 else FIRST_START
+    lower_dir, upper_dir = f"{path}/{RANGE_START}={lower}", f"{path}/{RANGE_START}={at}"
+    above = F.coalesce(F.col(col) >= ts(at), F.lit(False))
+    # Materialized first: the directory being read is overwritten below.
+    old = spark.read.parquet(lower_dir).checkpoint(eager=True)
+    if not sinks.path_exists(spark, f"{upper_dir}/_SUCCESS"):
+        old.filter(above).write.mode("overwrite").parquet(upper_dir)
+    old.filter(~above).write.mode("overwrite").parquet(lower_dir)
+    return new_bounds
+
+
+def merge_stored_ranges(bounds: Sequence[str], at: str) -> list[str]:
+    """Remove bound ``at``: the range starting at ``at`` joins the one before. No data moves;
+    its directory simply maps to the earlier range under the new bounds."""
+    if at not in bounds:
+        raise ValueError(f"{at} is not a bound")
+    return [b for b in bounds if b != at]
+
+
 def split_tiers(df: DataFrame, is_cold, hot_path: str, cold_path: str) -> tuple[DataFrame, DataFrame]:
     """Write rows matching ``is_cold`` to the cold dataset and all others (NULL too) to hot."""
     cold = F.coalesce(is_cold, F.lit(False))
@@ -249,17 +314,23 @@ def partition_read_range(
 def partition_split(
     spark: SparkSession, base_dir: str, at: str = "2024-08-15", bounds: Sequence[str] = DEFAULT_BOUNDS
 ) -> DataFrame:
-    orders = _orders(spark, base_dir)
-    number = rg.partition_number(F.col("order_date"), bounds)
-    return orders.select("order_id", rg.split_numbers(number, F.col("order_date"), bounds, at).alias("partition_number"))
+    """Add a bound to the stored range-partitioned orders; only the split range is rewritten."""
+    path = work_path(spark, "split")
+    store_by_range_start(_orders(spark, base_dir), "order_date", bounds, path)
+    new_bounds = split_stored_range(spark, path, "order_date", bounds, at)
+    stored = read_by_range_start(spark, path)
+    return numbered_by_bounds(stored, "order_date", new_bounds).select("order_id", "partition_number")
 
 
 def partition_merge(
     spark: SparkSession, base_dir: str, at: str = "2024-07-01", bounds: Sequence[str] = DEFAULT_BOUNDS
 ) -> DataFrame:
-    orders = _orders(spark, base_dir)
-    number = rg.partition_number(F.col("order_date"), bounds)
-    return orders.select("order_id", rg.merge_numbers(number, bounds, at).alias("partition_number"))
+    """Remove a bound from the stored range-partitioned orders; no stored rows are rewritten."""
+    path = work_path(spark, "merge")
+    store_by_range_start(_orders(spark, base_dir), "order_date", bounds, path)
+    new_bounds = merge_stored_ranges(bounds, at)
+    stored = read_by_range_start(spark, path)
+    return numbered_by_bounds(stored, "order_date", new_bounds).select("order_id", "partition_number")
 
 
 def partition_switch_out(

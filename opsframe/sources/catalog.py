@@ -11,9 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def create_view(spark: SparkSession, name: str, query: str) -> DataFrame:
-    """A stored (catalog) view over tables of the catalog."""
-    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+def create_view(spark: SparkSession, name: str, query: str, temporary: bool = False) -> DataFrame:
+    """A stored (catalog) view over catalog tables, or a temporary view for this session.
+
+    A stored view may only read stored tables and views, not temporary ones.
+    """
+    kind = "TEMPORARY VIEW" if temporary else "VIEW"
+    spark.sql(f"CREATE OR REPLACE {kind} {name} AS {query}")
     return spark.table(name)
 
 

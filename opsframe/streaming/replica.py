@@ -26,15 +26,12 @@ from pyspark.sql.types import StructType
 
 from opsframe.operators.changes import latest_by_key
 from opsframe.session import ensure_checkpoint_dir
+from opsframe.sources.sinks import path_exists
 
 BUCKETS = 64
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+_exists = path_exists
 
 
 class ReplicaWriter:

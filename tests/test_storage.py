@@ -119,3 +119,23 @@ def test_profile_all_null_and_constant(spark):
     const = spark.createDataFrame([(5,), (5,), (None,)], "v int")
     rows = {r.bucket: r.bucket_rows for r in st.profile(const, "v", 3).collect()}
     assert rows == {1: 2, 2: 0, 3: 0}
+
+
+def test_split_rewrites_one_range_and_merge_moves_nothing(spark, sf001, scratch):
+    orders = spark.read.parquet(f"{sf001}/rental_orders.parquet")
+    path = os.path.join(scratch, "by_start")
+    st.store_by_range_start(orders, "order_date", st.DEFAULT_BOUNDS, path)
+    before = {d: sorted(os.listdir(os.path.join(path, d))) for d in os.listdir(path) if d.startswith("range_start=")}
+    new_bounds = st.split_stored_range(spark, path, "order_date", st.DEFAULT_BOUNDS, "2024-08-15")
+    after = {d: sorted(os.listdir(os.path.join(path, d))) for d in os.listdir(path) if d.startswith("range_start=")}
+    changed = {d for d in after if before.get(d) != after[d]}
+    assert changed == {"range_start=2024-07-01", "range_start=2024-08-15"}
+    stored = st.read_by_range_start(spark, path)
+    assert stored.count() == orders.count()
+    # a rerun of the same split leaves the same rows
+    st.split_stored_range(spark, path, "order_date", st.DEFAULT_BOUNDS, "2024-08-15")
+    assert st.read_by_range_start(spark, path).count() == orders.count()
+    numbered = st.numbered_by_bounds(st.read_by_range_start(spark, path), "order_date", new_bounds)
+    want = orders.select("order_id", rg.partition_number(F.col("order_date"), new_bounds).alias("partition_number"))
+    assert sorted(numbered.select("order_id", "partition_number").collect()) == sorted(want.collect())
+    assert st.merge_stored_ranges(new_bounds, "2024-08-15") == list(st.DEFAULT_BOUNDS)
