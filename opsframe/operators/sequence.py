@@ -51,7 +51,7 @@ def neighbor_by_key(
     if direction not in ("next", "prev"):
         raise ValueError("direction must be 'next' or 'prev'")
     keys = list(keys)
-    fields = [order, *tiebreak, *carry]
+    fields = list(dict.fromkeys([order, *tiebreak, *carry]))
     chunk = "_nb_chunk"
     shift = F.lead if direction == "next" else F.lag
     staged = df.withColumn(chunk, F.floor(F.col(order) / F.lit(width)).cast("long"))

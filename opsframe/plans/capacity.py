@@ -99,3 +99,34 @@ SELECT 'active_statements', server_principal_name, COUNT(*) FROM audit_log WHERE
 UNION ALL
 SELECT 'sessions', database_name, COUNT(DISTINCT session_id) FROM audit_log GROUP BY 2
 """
+
+
+def blocked_sessions(requests: DataFrame, databases: DataFrame) -> DataFrame:
+    """Blocked sessions with their blocker, wait type, wait time and database name.
+
+    ``requests``: ``session_id, blocking_session_id, wait_type, wait_time_ms, database_id``
+    (a snapshot of running requests); ``databases``: ``database_id, database_name``.
+    """
+    names = databases.select("database_id", "database_name")
+    return (
+        requests.filter(F.col("blocking_session_id") > 0)
+        .join(names, "database_id", "left")
+        .select("session_id", "blocking_session_id", "wait_type", "wait_time_ms", "database_name")
+    )
+
+
+def replica_lag(status: DataFrame) -> DataFrame:
+    """Per replica, from its latest status sample: sent minus replayed position and time lag.
+
+    ``status``: ``replica, sampled_at, sent_seq, replay_seq, replayed_at``. The latest sample
+    is a partial ``max_by`` aggregate, so a replica with many samples costs one row per task.
+    """
+    latest = status.groupBy("replica").agg(
+        F.max_by(F.struct("sampled_at", "sent_seq", "replay_seq", "replayed_at"), F.col("sampled_at")).alias("s"))
+    return latest.select(
+        "replica", F.col("s.sampled_at").alias("sampled_at"), F.col("s.sent_seq").alias("sent_seq"),
+        F.col("s.replay_seq").alias("replay_seq"),
+        (F.col("s.sent_seq") - F.col("s.replay_seq")).alias("lag_positions"),
+        (F.timestamp_diff("MICROSECOND", F.col("s.replayed_at"), F.col("s.sampled_at")) / F.lit(1e6))
+        .alias("lag_seconds"),
+    )
