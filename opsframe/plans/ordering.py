@@ -30,12 +30,12 @@ def place(requests: DataFrame, customers: DataFrame, products: DataFrame,
         .when(F.col("product_id").isNull(), "unknown product")
         .otherwise("placed")
     )
-    judged = resolved.withColumn("status", status)
-    placed = dense_number(judged.filter(F.col("status") == "placed"), ["request_id"], "_n")
+    with_status = resolved.withColumn("status", status)
+    placed = dense_number(with_status.filter(F.col("status") == "placed"), ["request_id"], "_n")
     orders = placed.select(
         "request_id", (F.lit(first_order_id) + F.col("_n")).alias("order_id"), "customer_id", "product_id", "quantity")
     links = orders.select((F.lit(first_link_id) + F.col("order_id") - F.lit(first_order_id)).alias("link_id"),
                           "customer_id", "order_id")
-    status_rows = judged.join(orders.select("request_id", "order_id"), "request_id", "left").select(
+    status_rows = with_status.join(orders.select("request_id", "order_id"), "request_id", "left").select(
         "request_id", "customer_name", "product_name", "quantity", "status", "order_id", "customer_id", "product_id")
     return {"status": status_rows, "orders": orders.drop("request_id"), "links": links}

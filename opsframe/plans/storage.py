@@ -256,8 +256,8 @@ def global_totals(lineitem: DataFrame) -> DataFrame:
     sales = F.col("l_extendedprice") * (F.lit(1.0) - F.col("l_discount"))
     return lineitem.agg(
         F.sum(F.col("l_quantity").cast(exact)).cast("double").alias("sum_quantity"),
-        F.try_divide(F.sum(F.col("l_extendedprice").cast(exact)), F.count("l_extendedprice")).cast("double")
-        .alias("average_cost"),
+        F.try_divide(F.sum(F.col("l_extendedprice").cast(exact)).cast("double"),
+                     F.count("l_extendedprice").cast("double")).alias("average_cost"),
         F.sum(sales.cast(exact)).cast("double").alias("sum_sales"),
         F.count(F.lit(1)).alias("line_count"),
         F.max(sales).alias("max_sales_line"),
@@ -485,7 +485,8 @@ WHERE l_shipdate BETWEEN TIMESTAMP '1996-01-01' AND TIMESTAMP '1996-03-31'
 
 FACT_GLOBAL_TOTALS_SQL = """
 SELECT CAST(sum(CAST(l_quantity AS DECIMAL(38,10))) AS DOUBLE) AS sum_quantity,
-       CAST(sum(CAST(l_extendedprice AS DECIMAL(38,10))) / count(l_extendedprice) AS DOUBLE) AS average_cost,
+       CAST(sum(CAST(l_extendedprice AS DECIMAL(38,10))) AS DOUBLE) / NULLIF(count(l_extendedprice), 0)::DOUBLE
+         AS average_cost,
        CAST(sum(CAST(l_extendedprice * (1.0 - l_discount) AS DECIMAL(38,10))) AS DOUBLE) AS sum_sales,
        COUNT(*) AS line_count, max(l_extendedprice * (1.0 - l_discount)) AS max_sales_line
 FROM lineitem

@@ -62,9 +62,9 @@ class ReplicaWriter:
         if previous is not None:
             rows = rows.unionByName(previous)
         rows = rows.dropDuplicates([self.seq])
-        judged = rows.join(status, self.txn, "left")
-        committed = judged.filter(F.col("_c") & ~F.col("_r")).select(*self.schema.fieldNames())
-        waiting = judged.filter(F.col("_c").isNull()).select(*self.schema.fieldNames())
+        with_status = rows.join(status, self.txn, "left")
+        committed = with_status.filter(F.col("_c") & ~F.col("_r")).select(*self.schema.fieldNames())
+        waiting = with_status.filter(F.col("_c").isNull()).select(*self.schema.fieldNames())
         waiting.write.mode("overwrite").parquet(os.path.join(self.pending, f"v={batch_id:012d}"))
         self._merge(spark, committed)
         batch.unpersist()
