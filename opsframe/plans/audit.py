@@ -99,6 +99,7 @@ def audit_select(spark: SparkSession, base_dir: str, rules: AuditRules = DEFAULT
 
 
 def audit_report(spark: SparkSession, base_dir: str, audit_name: str = "SecurityAudit") -> DataFrame:
+    """One audit's distinct events with readable action names, in time order."""
     return audit_events_report(
         read_table(spark, base_dir, "audit_log"), read_table(spark, base_dir, "audit_actions"), audit_name
     )

@@ -86,16 +86,19 @@ def restore_plan(history: DataFrame, target: str) -> DataFrame:
 
 
 def log_chain_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Missing log ranges in each database's chain of log backups."""
     return chain_gaps(read_table(spark, base_dir, "backup_history"))
 
 
 def backup_retention(
     spark: SparkSession, base_dir: str, now: str = "2024-12-31 00:00:00", window_days: int = 30
 ) -> DataFrame:
+    """Mark backups outside the retention window, keeping the full backup its start needs."""
     return retention(read_table(spark, base_dir, "backup_history"), now, window_days)
 
 
 def restore_chain(spark: SparkSession, base_dir: str, target: str = "2024-12-15 12:00:00") -> DataFrame:
+    """Backups needed to restore each database to a target time: full, differential, logs."""
     return restore_plan(read_table(spark, base_dir, "backup_history"), target)
 
 

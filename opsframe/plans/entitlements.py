@@ -94,8 +94,10 @@ def orphans(events: DataFrame) -> DataFrame:
 
 
 def effective_permissions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Who may do what on which object, from audited GRANT, DENY and REVOKE statements."""
     return effective(read_table(spark, base_dir, "audit_log"))
 
 
 def orphan_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Database users whose login no longer logs on, relinked by name where possible."""
     return orphans(read_table(spark, base_dir, "audit_log"))

@@ -25,10 +25,12 @@ DEFAULT_CUT = 1_000_000_010_000
 
 
 def committed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Committed row changes of the customer change feed, once each."""
     return ch.committed_changes(read_table(spark, base_dir, "row_changes"))
 
 
 def versions(spark: SparkSession, base_dir: str, keep_closing_op: bool = False) -> DataFrame:
+    """Versions of the customer table built from its committed changes."""
     return vs.build_versions(
         committed(spark, base_dir), KEY, CUSTOMER_PAYLOAD, keep_closing_op=keep_closing_op
     )

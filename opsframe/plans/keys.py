@@ -50,6 +50,7 @@ def shared_sequence(spark: SparkSession, base_dir: str, start: int = 1) -> DataF
 
 
 def shared_sequence_with_next(spark: SparkSession, base_dir: str, start: int = 1) -> tuple[DataFrame, int]:
+    """The shared-sequence numbering and the next free value."""
     orders = read_table(spark, base_dir, "rental_orders").select(
         F.col("order_id").alias("source_id"), F.col("order_date").alias("at"))
     items = read_table(spark, base_dir, "report_catalog").select(

@@ -111,6 +111,7 @@ def fresh_key() -> str:
 
 
 def mask_customer_changes(spark: SparkSession, base_dir: str, unmask: bool = False) -> DataFrame:
+    """Customer change rows with personal columns masked unless unmasking is granted."""
     return mask_changes(read_table(spark, base_dir, "row_changes"), unmask)
 
 
@@ -135,6 +136,7 @@ def classified_export(
     spark: SparkSession, base_dir: str, max_rank: int = 1,
     labels: dict[str, tuple[int, str]] | None = None,
 ) -> DataFrame:
+    """Feed columns at or below a sensitivity rank, labelled in column metadata."""
     return classify(read_table(spark, base_dir, "feed_customers"), labels or FEED_LABELS, max_rank)
 
 

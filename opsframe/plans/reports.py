@@ -197,40 +197,49 @@ def report_runs_by_hour(spark: SparkSession, base_dir: str, exclude=SERVICE_ACCO
 
 
 def report_runs_by_user_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs of each report by each user."""
     return runs_by_user_report(_runs(spark, base_dir), _catalog(spark, base_dir))
 
 
 def report_runs_by_report(spark: SparkSession, base_dir: str, exclude=SERVICE_ACCOUNTS) -> DataFrame:
+    """Reports ranked by number of runs, without service accounts."""
     return runs_by_report(_runs(spark, base_dir), _catalog(spark, base_dir), exclude)
 
 
 def report_last_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Latest start time of each report that has run, by report name."""
     return last_run(_runs(spark, base_dir), _catalog(spark, base_dir))
 
 
 def report_run_detail(
     spark: SparkSession, base_dir: str, user: str | None = None, path_pattern: str | None = "/company sales/%"
 ) -> DataFrame:
+    """Single runs with user, report, times, parameters and source, newest first."""
     return run_detail(_runs(spark, base_dir), _catalog(spark, base_dir), user, path_pattern)
 
 
 def report_source_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs per execution source, every known source shown."""
     return source_counts(_runs(spark, base_dir))
 
 
 def top_report_users(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """The k users with the most report runs."""
     return top_users(_runs(spark, base_dir), k)
 
 
 def report_performance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per report: runs, failed runs, mean and longest duration, mean retrieval time."""
     return performance(_runs(spark, base_dir), _catalog(spark, base_dir))
 
 
 def report_hour_grid(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs of every report in every hour of the day, zeros included."""
     return hour_grid(_runs(spark, base_dir), _catalog(spark, base_dir))
 
 
 def report_catalog_urls(spark: SparkSession, base_dir: str, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
+    """Catalog items with their top folder and browse URL, housekeeping entries excluded."""
     return catalog_urls(_catalog(spark, base_dir), base_url)
 
 

@@ -122,14 +122,17 @@ def customer_sales_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sales_by_customer_product(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sum of price times quantity per customer and product name, largest first."""
     return totals_by_customer_product(*_star(spark, base_dir))
 
 
 def sales_by_country(spark: SparkSession, base_dir: str, country: str = "NATION_1") -> DataFrame:
+    """The three sales measures for one country; an unknown country gives no row."""
     return totals_for_country(*_star(spark, base_dir), read_table(spark, base_dir, "nation"), country)
 
 
 def price_with_tax(spark: SparkSession, base_dir: str, rate: str = "0.07") -> DataFrame:
+    """Each part's retail price including sales tax, as money."""
     return prices_with_tax(read_table(spark, base_dir, "part"), rate)
 
 

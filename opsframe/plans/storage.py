@@ -288,6 +288,7 @@ def partition_stats(
     spark: SparkSession, base_dir: str, bounds: Sequence[str] = DEFAULT_BOUNDS,
     labels: Sequence[str] = DEFAULT_LABELS,
 ) -> DataFrame:
+    """Bounds, label and row count of every range partition, empty ranges included."""
     return rg.partition_counts(_orders(spark, base_dir), "order_date", bounds, labels)
 
 
@@ -355,6 +356,7 @@ def tier_split(spark: SparkSession, base_dir: str, cutoff: str = "2024-07-01") -
 
 
 def tier_query(spark: SparkSession, base_dir: str, mode: str = "all", cutoff: str = "2024-07-01") -> DataFrame:
+    """Row counts of the hot tier, the cold tier or both."""
     folder = work_path(spark, "tiers")
     hot, cold = split_tiers(_orders(spark, base_dir), F.col("order_date") < ts(cutoff),
                             os.path.join(folder, "hot"), os.path.join(folder, "cold"))
@@ -379,6 +381,7 @@ def layout_compact(
 def profile_column(
     spark: SparkSession, base_dir: str, column: str = "time_data_retrieval", buckets: int = 10
 ) -> DataFrame:
+    """Rows, NULLs, distinct values, density and histogram of one run-log column."""
     return profile(read_table(spark, base_dir, "report_runs"), column, buckets)
 
 
@@ -388,6 +391,7 @@ def fact_date_range(spark: SparkSession, base_dir: str, lo: str = "1996-01-01",
 
 
 def fact_global_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ungrouped totals over the whole fact table."""
     return global_totals(read_table(spark, base_dir, "lineitem"))
 
 

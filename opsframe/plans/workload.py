@@ -106,6 +106,7 @@ def workload_statement_cpu(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def workload_active(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """Costliest cached requests by CPU with their statement on one line."""
     return active_requests(_stats(spark, base_dir), k)
 
 
