@@ -58,10 +58,10 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         if sc.getCheckpointDir() is None:
             sc.setCheckpointDir(current)
         return current.rstrip("/")
+    # Only a session without any configured folder (a local test session) gets a private one.
     current = tempfile.mkdtemp(prefix="opsframe-checkpoints-")
     sc.setCheckpointDir(current)
-    spark.conf.set("spark.checkpoint.dir", current)
-    return current
+    return sc.getCheckpointDir() or current
 
 
 def work_path(spark: SparkSession, name: str) -> str:
