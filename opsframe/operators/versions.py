@@ -65,6 +65,7 @@ def apply_versions(
     seq: str = "change_seq",
     op: str = "op",
     at: str = "changed_at",
+    check_order: bool = True,
 ) -> DataFrame:
     """Apply a batch of newer changes to a version table.
 
@@ -72,7 +73,16 @@ def apply_versions(
     of the key's first batch change, and the batch's own changes become new versions. Every
     other version passes through unchanged. With ``track`` off only current versions are
     returned, as a table without history.
+
+    A change older than a key's latest version would have to be inserted inside the
+    history; with ``check_order`` such a batch is refused (rebuild with ``build_versions``).
     """
+    if check_order:
+        newest = versions.groupBy(key).agg(F.max(seq).alias("_newest"))
+        oldest = batch.groupBy(key).agg(F.min(seq).alias("_oldest"))
+        late = join_on_key(oldest, newest, key, "inner").filter(F.col("_oldest") <= F.col("_newest"))
+        if late.limit(1).count():
+            raise ValueError("the batch holds changes older than existing versions; rebuild the history")
     batch_keys = batch.select(key).distinct()
     untouched = join_on_key(versions, batch_keys, key, "left_anti")
     touched = join_on_key(versions, batch_keys, key, "left_semi")

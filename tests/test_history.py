@@ -124,3 +124,11 @@ def test_evolve_refuses_mismatched_parts(spark):
     b = spark.createDataFrame([(2, 3)], "k int, v int")
     with pytest.raises(ValueError):
         vs.evolve_versions(a, b)
+
+
+def test_apply_refuses_older_changes(spark, sf001):
+    changes = h.committed(spark, sf001)
+    existing = vs.build_versions(changes, "customer_key", h.CUSTOMER_PAYLOAD)
+    old_batch = changes.filter(F.col("change_seq") <= h.DEFAULT_CUT)
+    with pytest.raises(ValueError):
+        vs.apply_versions(existing, old_batch, "customer_key", h.CUSTOMER_PAYLOAD)
