@@ -44,3 +44,36 @@ def mask_random(col: Column, lo: int, hi: int, seed: int | None = None) -> Colum
     """A number in ``[lo, hi]`` that does not depend on the true value."""
     r = F.rand(seed) if seed is not None else F.rand()
     return _keep_null(col, F.lit(lo) + r * F.lit(hi - lo))
+
+
+def apply_masks(df, rules: dict, unmask: bool = False):
+    """Mask columns of ``df`` by rule; with ``unmask`` every value is shown unchanged.
+
+    Rules map a column to ``"email"``, ``"default"``, ``("partial", prefix, pad, suffix)``
+    or ``("random", lo, hi)``. The default mask depends on the column type: ``xxxx`` for
+    text, 0 for numbers, 1900-01-01 for dates. Columns keep their types.
+    """
+    if unmask:
+        return df
+    out = []
+    for field in df.schema.fields:
+        name, rule = field.name, rules.get(field.name)
+        col = F.col(name)
+        if rule is None:
+            out.append(col)
+            continue
+        kind = rule if isinstance(rule, str) else rule[0]
+        if kind == "email":
+            masked = mask_email(col)
+        elif kind == "default":
+            t = field.dataType.typeName()
+            masked = (mask_default_date(col) if t in ("date", "timestamp", "timestamp_ntz")
+                      else mask_default_text(col) if t == "string" else mask_default_number(col))
+        elif kind == "partial":
+            masked = mask_partial(col, rule[1], rule[2], rule[3])
+        elif kind == "random":
+            masked = mask_random(col, rule[1], rule[2])
+        else:
+            raise ValueError(f"unknown mask {kind!r} for column {name}")
+        out.append(masked.cast(field.dataType).alias(name))
+    return df.select(*out)

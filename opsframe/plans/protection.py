@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsframe.functions import crypto, masks
-from opsframe.sources.tables import MONEY, read_table
+from opsframe.sources.tables import read_table
 
 # Sensitivity labels of the customer feed columns: rank and label.
 FEED_LABELS = {
@@ -47,20 +47,21 @@ def row_filter(
     return out
 
 
+# Masks of the published customer change rows.
+CUSTOMER_MASKS = {
+    "email": "email",
+    "first_name": "default",
+    "last_name": ("partial", 1, "XXXX", 1),
+    "birth_date": "default",
+    "yearly_income": ("random", 10000, 20000),
+}
+
+
 def mask_changes(changes: DataFrame, unmask: bool = False) -> DataFrame:
     """Customer change rows with personal columns masked unless ``unmask`` is granted."""
-    rows = changes.filter(F.col("op").isin("I", "U"))
-    if unmask:
-        return rows.select("change_seq", "customer_key", "email", "first_name", "last_name",
-                           "birth_date", "yearly_income")
-    return rows.select(
-        "change_seq", "customer_key",
-        masks.mask_email(F.col("email")).alias("email"),
-        masks.mask_default_text(F.col("first_name")).alias("first_name"),
-        masks.mask_partial(F.col("last_name"), 1, "XXXX", 1).alias("last_name"),
-        masks.mask_default_date(F.col("birth_date")).alias("birth_date"),
-        masks.mask_random(F.col("yearly_income"), 10000, 20000).cast(MONEY).alias("yearly_income"),
-    )
+    rows = changes.filter(F.col("op").isin("I", "U")).select(
+        "change_seq", "customer_key", "email", "first_name", "last_name", "birth_date", "yearly_income")
+    return masks.apply_masks(rows, CUSTOMER_MASKS, unmask)
 
 
 def encrypt_columns(df: DataFrame, columns: dict[str, str], key: str | bytes, keep: Sequence[str]) -> DataFrame:

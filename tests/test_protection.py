@@ -84,3 +84,19 @@ def test_masks(spark, sf001):
     assert [r[0] for r in small.select(mask_partial(F.col("n"), 1, "XXXX", 1)).collect()] == ["XXXX", "SXXXXh", None]
     plain = pr.mask_customer_changes(spark, sf001, unmask=True)
     assert plain.count() == out.count()
+
+
+def test_rule_masks_keep_types_and_nulls(spark):
+    from opsframe.functions.masks import apply_masks
+
+    # Made-up personal data for the test.
+    df = spark.createDataFrame(
+        [("ann@example.com", "Ann", 41, "2001-02-03"), (None, None, None, None)],
+        "email string, name string, age int, born string",
+    ).withColumn("born", F.col("born").cast("date"))
+    out = apply_masks(df, {"email": "email", "name": "default", "age": "default", "born": "default"})
+    rows = out.collect()
+    assert tuple(rows[0]) == ("aXXX@XXXX.com", "xxxx", 0, __import__("datetime").date(1900, 1, 1))
+    assert tuple(rows[1]) == (None, None, None, None)
+    assert out.schema == df.schema
+    assert apply_masks(df, {"email": "email"}, unmask=True).collect() == df.collect()
