@@ -38,12 +38,12 @@ def partition_number(col: Column, bounds: Sequence[str]) -> Column:
 def ranges_covering(bounds: Sequence[str], lo: str, hi: str) -> list[int]:
     """Numbers of the ranges that can hold values in ``[lo, hi]``."""
     def number(v: str) -> int:
-        return 1 + sum(1 for b in bounds if _parse(b) <= _parse(v))
+        return 1 + sum(1 for b in bounds if parse_bound(b) <= parse_bound(v))
 
     return list(range(number(lo), number(hi) + 1))
 
 
-def _parse(v: str) -> dt.datetime:
+def parse_bound(v: str) -> dt.datetime:
     d = dt.datetime.fromisoformat(v)
     return d if isinstance(d, dt.datetime) else dt.datetime.combine(d, dt.time())
 
@@ -86,7 +86,7 @@ def split_numbers(number: Column, value: Column, bounds: Sequence[str], at: str)
     """Renumber after adding bound ``at``: only the split range compares values again."""
     if at in bounds:
         raise ValueError(f"{at} is already a bound")
-    new_bounds = sorted([*bounds, at], key=_parse)
+    new_bounds = sorted([*bounds, at], key=parse_bound)
     k = new_bounds.index(at)  # ranges 1..k keep their number; range k+1 is split
     split = k + 1
     return (

@@ -122,7 +122,7 @@ def split_stored_range(spark: SparkSession, path: str, col: str, bounds: Sequenc
     """
     if at in bounds:
         raise ValueError(f"{at} is already a bound")
-    new_bounds = sorted([*bounds, at], key=rg._parse)
+    new_bounds = sorted([*bounds, at], key=rg.parse_bound)
     i = new_bounds.index(at)
     lower = new_bounds[i - 1] if i > 0 else FIRST_START
     lower_dir, upper_dir = f"{path}/{RANGE_START}={lower}", f"{path}/{RANGE_START}={at}"
@@ -163,8 +163,8 @@ def query_tiers(
     if mode not in ("local", "remote", "all"):
         raise ValueError("mode must be 'local', 'remote' or 'all'")
     # Hot rows have values >= cutoff (or NULL); cold rows have values < cutoff.
-    hot_can_match = hi is None or rg._parse(hi) >= rg._parse(cutoff)
-    cold_can_match = lo is None or rg._parse(lo) < rg._parse(cutoff)
+    hot_can_match = hi is None or rg.parse_bound(hi) >= rg.parse_bound(cutoff)
+    cold_can_match = lo is None or rg.parse_bound(lo) < rg.parse_bound(cutoff)
     tiers = []
     if mode in ("local", "all") and hot_can_match:
         tiers.append(("hot", hot))
