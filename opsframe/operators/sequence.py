@@ -8,7 +8,9 @@ of ``width`` consecutive values. Because the values are unique, a chunk holds at
 Each chunk's first (or last) row is then found with a partial aggregate, and a second window
 over the much smaller per-chunk table links each chunk to its neighbour chunk of the same
 key. A key with ``n`` rows thus costs windows of at most ``width`` and ``range / width``
-rows, whatever its share of the table.
+rows, whatever its share of the table. By default the width is chosen from the data as
+about the square root of the order column's span (at least 1024), which bounds both window
+levels by roughly that many rows per group.
 
 ``dense_number`` gives gap-free positions 0..n-1 in a global order: range partitioning
 sorts the rows into ordered partitions, the partition-local position comes from
@@ -20,6 +22,7 @@ same rows in the same order, also after a lost executor is recomputed.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -28,7 +31,7 @@ from pyspark.sql.window import Window
 
 from opsframe.session import ensure_checkpoint_dir
 
-DEFAULT_CHUNK_WIDTH = 1 << 16
+MIN_CHUNK_WIDTH = 1024
 
 
 def neighbor_by_key(
@@ -38,7 +41,7 @@ def neighbor_by_key(
     carry: Sequence[str],
     direction: str = "next",
     prefix: str = "nb_",
-    width: int = DEFAULT_CHUNK_WIDTH,
+    width: int | None = None,
     tiebreak: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``prefix + c`` for ``order`` and each ``carry`` column of the neighbouring row.
@@ -51,6 +54,8 @@ def neighbor_by_key(
     if direction not in ("next", "prev"):
         raise ValueError("direction must be 'next' or 'prev'")
     keys = list(keys)
+    if width is None:
+        width = chunk_width(df, order)
     fields = list(dict.fromkeys([order, *tiebreak, *carry]))
     chunk = "_nb_chunk"
     shift = F.lead if direction == "next" else F.lag
@@ -75,6 +80,14 @@ def neighbor_by_key(
     return out.drop(chunk, "_nb_link", *[f"_nb_l_{c}" for c in fields])
 
 
+def chunk_width(df: DataFrame, order: str) -> int:
+    """About the square root of the span of ``order`` (one min/max aggregate), at least 1024."""
+    lo, hi = df.agg(F.min(order), F.max(order)).first()
+    if lo is None:
+        return MIN_CHUNK_WIDTH
+    return max(MIN_CHUNK_WIDTH, math.isqrt(int(hi) - int(lo) + 1))
+
+
 def dense_number(
     df: DataFrame,
     order: Sequence[Column | str],
