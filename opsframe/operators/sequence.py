@@ -67,9 +67,15 @@ def neighbor_by_key(
     edge_agg = F.min if direction == "next" else F.max
     edges = staged.groupBy(*keys, chunk).agg(edge_agg(F.struct(*fields)).alias("_nb_edge"))
     across = Window.partitionBy(*keys).orderBy(chunk)
-    links = edges.select(*keys, chunk, shift("_nb_edge").over(across).alias("_nb_link"))
-
-    joined = local.join(links, [*keys, chunk], "left")
+    links = edges.select(
+        *[F.col(k).alias(f"_nb_k{i}") for i, k in enumerate(keys)],
+        F.col(chunk).alias("_nb_kc"), shift("_nb_edge").over(across).alias("_nb_link"),
+    )
+    # NULL keys form one group, as in the windows, so the link join is NULL-safe.
+    cond = F.col(chunk) == F.col("_nb_kc")
+    for i, k in enumerate(keys):
+        cond = cond & F.col(k).eqNullSafe(F.col(f"_nb_k{i}"))
+    joined = local.join(links, cond, "left").drop("_nb_kc", *[f"_nb_k{i}" for i in range(len(keys))])
     missing = F.col(f"_nb_l_{order}").isNull()
     out = joined.withColumns(
         {

@@ -139,9 +139,11 @@ def test_neighbor_with_a_hot_key_matches_plain_window(spark):
 
     # One key holds a third of the rows; a small chunk width spreads it over many chunks.
     rows = [(0 if i % 3 == 0 else i % 17 + 1, 1000 + i * 7, f"v{i}") for i in range(900)]
+    rows += [(None, 50_000 + i * 11, f"n{i}") for i in range(60)]  # NULL keys form one group
     df = spark.createDataFrame(rows, "k int, s long, v string")
     w = Window.partitionBy("k").orderBy("s")
     for direction, fn in (("next", F.lead), ("prev", F.lag)):
         got = neighbor_by_key(df, ["k"], "s", ["v"], direction, prefix="n_", width=16)
         want = df.select("k", "s", fn("s").over(w).alias("n_s"), fn("v").over(w).alias("n_v"))
-        assert sorted(got.select("k", "s", "n_s", "n_v").collect()) == sorted(want.collect())
+        key = lambda r: (r.k if r.k is not None else -1, r.s)
+        assert sorted(got.select("k", "s", "n_s", "n_v").collect(), key=key) == sorted(want.collect(), key=key)
