@@ -38,6 +38,7 @@ def test_utf16_slice_counts_surrogate_pairs(spark):
 
 
 def test_rule_match_ignores_nulls(spark):
+    # Made-up audit events.
     ev = spark.createDataFrame(
         [("DL  ", None, None, None), ("SL  ", "sales", "Jorul", "x"), ("SL  ", None, None, "CORP\\OrorHal"), ("SL  ", None, "Jorul", None)],
         "action_id string, schema_name string, object_name string, server_principal_name string",
