@@ -8,9 +8,9 @@ of ``width`` consecutive values. Because the values are unique, a chunk holds at
 Each chunk's first (or last) row is then found with a partial aggregate, and a second window
 over the much smaller per-chunk table links each chunk to its neighbour chunk of the same
 key. A key with ``n`` rows thus costs windows of at most ``width`` and ``range / width``
-rows, whatever its share of the table. By default the width is chosen from the data as
-about the square root of the order column's span (at least 1024), which bounds both window
-levels by roughly that many rows per group.
+rows, whatever its share of the table. The default width (65,536) needs no extra pass;
+``width=None`` chooses it from the data as about the square root of the order column's
+span (one min/max aggregate), which bounds both window levels by roughly that many rows.
 
 ``dense_number`` gives gap-free positions 0..n-1 in a global order: range partitioning
 sorts the rows into ordered partitions, the partition-local position comes from
@@ -31,6 +31,7 @@ from pyspark.sql.window import Window
 
 from opsframe.session import ensure_checkpoint_dir
 
+DEFAULT_CHUNK_WIDTH = 1 << 16
 MIN_CHUNK_WIDTH = 1024
 
 
@@ -41,7 +42,7 @@ def neighbor_by_key(
     carry: Sequence[str],
     direction: str = "next",
     prefix: str = "nb_",
-    width: int | None = None,
+    width: int | None = DEFAULT_CHUNK_WIDTH,
     tiebreak: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``prefix + c`` for ``order`` and each ``carry`` column of the neighbouring row.

@@ -144,6 +144,8 @@ def test_neighbor_with_a_hot_key_matches_plain_window(spark):
     w = Window.partitionBy("k").orderBy("s")
     for direction, fn in (("next", F.lead), ("prev", F.lag)):
         got = neighbor_by_key(df, ["k"], "s", ["v"], direction, prefix="n_", width=16)
+        auto = neighbor_by_key(df, ["k"], "s", ["v"], direction, prefix="n_", width=None)
+        assert got.select("k", "s", "n_s", "n_v").exceptAll(auto.select("k", "s", "n_s", "n_v")).count() == 0
         want = df.select("k", "s", fn("s").over(w).alias("n_s"), fn("v").over(w).alias("n_v"))
         key = lambda r: (r.k if r.k is not None else -1, r.s)
         assert sorted(got.select("k", "s", "n_s", "n_v").collect(), key=key) == sorted(want.collect(), key=key)
