@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opsframe.llm import archive, bytepairs, passages, quality, shards, tokenfiles
+from opsframe.llm import archive, bytepairs, passages, quality, shards, similar, tokenfiles
 from opsframe.session import work_path
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -60,3 +60,8 @@ def passage_removal(spark: SparkSession, base_dir: str) -> DataFrame:
     left = passages.remove_repeated_passages(_table(spark, base_dir, "documents").select("doc_id", "text"), 50)
     words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
     return left.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Group all documents that share at least 80 percent of their five-word shingles."""
+    return similar.near_duplicates(_table(spark, base_dir, "documents"), 5, 80)
