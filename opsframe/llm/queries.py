@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opsframe.llm import archive, bytepairs, passages, quality, shards, similar, tokenfiles
+from opsframe.llm import archive, bytepairs, leaks, licenses, lossdiff, passages, quality, shards, similar, tokenfiles
 from opsframe.session import work_path
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -65,3 +65,21 @@ def passage_removal(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Group all documents that share at least 80 percent of their five-word shingles."""
     return similar.near_duplicates(_table(spark, base_dir, "documents"), 5, 80)
+
+
+def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents that hold benchmark text, one row for each item found."""
+    docs = _table(spark, base_dir, "documents").select("doc_id", "text")
+    found = leaks.find_benchmark_text(docs, _table(spark, base_dir, "benchmark")).select("doc_id", F.explode("benchmark_matches").alias("match"))
+    return found.select("doc_id", "match.*")
+
+
+def license_notices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """License notices in all documents."""
+    return licenses.find_licenses(_table(spark, base_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score all documents by their likeness to those labelled good."""
+    good = _table(spark, base_dir, "labels").where("quality = 1 and toxic = 0").select("doc_id")
+    return lossdiff.score_texts(_table(spark, base_dir, "documents"), good)
