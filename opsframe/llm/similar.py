@@ -33,6 +33,7 @@ NODE = 32
 COMMON_IN_SLICE = 4
 MOST_COMMON = 1 << 18
 ID_BUCKETS = 1 << 20
+BLOCK_POINTS = 2000
 
 
 def shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -133,14 +134,19 @@ def _features(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return docs.select("id", "text").mapInArrow(measure, "id long, n_shingles long, digest long, digest2 long, keys array<long>, point binary")
 
 
-def verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` whose texts have the similarity."""
-    # Texts of ids outside the pairs are left out before the join, as far as a table of at most
-    # ID_BUCKETS numbers can tell; the join itself decides.
+def both_sides(pairs: DataFrame, rows: DataFrame) -> DataFrame:
+    """``pairs`` with the columns of ``rows`` for ``a`` and ``b``, marked ``_a`` and ``_b``."""
+    # Rows of ids outside the pairs are left out before the joins, as far as a table of at most
+    # ID_BUCKETS numbers can tell; the joins themselves decide.
     bucket = lambda column: F.pmod(F.xxhash64(column), F.lit(ID_BUCKETS)).cast("int")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).select(bucket("id").alias("bucket")).distinct()
-    texts = docs.withColumn("bucket", bucket("id")).join(F.broadcast(wanted), "bucket", "left_semi").select("id", "text")
-    both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+    own = rows.withColumn("bucket", bucket("id")).join(F.broadcast(wanted), "bucket", "left_semi").select(*rows.columns)
+    named = [own.toDF(*[side if c == "id" else f"{c}_{side}" for c in own.columns]) for side in ("a", "b")]
+    return pairs.join(named[0], "a").join(named[1], "b")
+
+
+def verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` whose texts have the similarity."""
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text_a"):
@@ -151,7 +157,7 @@ def verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Data
             linked = 100 * (sizes - union) >= percent * union
             yield batch.select(["a", "b"]).filter(pa.array(linked))
 
-    return both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
+    return both_sides(pairs, docs).select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -167,7 +173,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id: str =
     ensure_checkpoint_dir(spark)
     docs = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
     path = work_path(spark, "shingles")
-    _features(docs, size, percent).write.parquet(path)
+    _features(docs, size, percent).write.option("compression", "zstd").parquet(path)
     features = spark.read.parquet(path)
     filled = features.where("id is not null and n_shingles > 0")
     # Equal sets: the smallest id stands for all of them.
@@ -175,7 +181,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id: str =
     leaders = classes.select(F.col("leader").alias("id")).distinct()
     texts = docs.where("id is not null")
 
-    near = filled.join(leaders, "id", "left_semi").select("id", F.explode(F.slice("keys", 1, 2)).alias("key"))
+    near = filled.select("id", F.slice("keys", 1, 2).alias("keys")).join(leaders, "id", "left_semi").select("id", F.explode("keys").alias("key"))
     smallest = near.groupBy("key").agg(F.min("id").alias("a"))
     stars = near.join(smallest, "key").where("a < id").select("a", F.col("id").alias("b")).distinct()
     links = verified(stars.checkpoint(), texts, size, percent).checkpoint()
@@ -183,12 +189,17 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id: str =
     known = connected_components(links)
     labelled = leaders.join(known, "id", "left").withColumn("component", F.coalesce("component", "id"))
     keyed = filled.select("id", "keys").join(labelled, "id").select("id", "component", F.explode("keys").alias("key"))
-    blocks = keyed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
-    points = keyed.join(blocks, "key").join(filled.select("id", "point"), "id")
+    blocks = keyed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("id").alias("n"))
+    blocks = blocks.where("low < high").select("key", F.ceil(F.col("n") / BLOCK_POINTS).alias("parts"))
+    # A large block is cut into parts, and each two parts meet in a tree of their own.
+    part = F.pmod(F.xxhash64("id"), "parts")
+    tiles = keyed.join(blocks, "key").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    tile = F.xxhash64("key", F.least(part, "other"), F.greatest(part, "other"))
+    points = tiles.select("id", "component", tile.alias("tile")).join(filled.select("id", "point"), "id")
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_keys(batches, "key"):
-            ids, component, key = (table[name].to_numpy() for name in ("id", "component", "key"))
+        for table in whole_keys(batches, "tile"):
+            ids, component, key = (table[name].to_numpy() for name in ("id", "component", "tile"))
             counts = np.frombuffer(b"".join(table["point"].to_pylist()), "<u4").reshape(-1, GROUPS)
             starts = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
             for begin, end in zip(starts, np.append(starts[1:], len(key))):
@@ -196,7 +207,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id: str =
                 one, other = ids[begin:end][left], ids[begin:end][right]
                 yield pa.RecordBatch.from_arrays([pa.array(np.minimum(one, other)), pa.array(np.maximum(one, other))], ["a", "b"])
 
-    found = points.repartition("key").sortWithinPartitions("key").mapInArrow(search, "a long, b long").distinct().checkpoint()
+    found = points.repartition("tile").sortWithinPartitions("tile").mapInArrow(search, "a long, b long").distinct().checkpoint()
     components = connected_components(links.unionAll(verified(found, texts, size, percent)).unionAll(
         filled.join(classes, ["n_shingles", "digest", "digest2"]).where("id <> leader").select(F.col("leader").alias("a"), F.col("id").alias("b"))
     ))
