@@ -1,23 +1,20 @@
-"""Column encryption with Spark's AES functions, keyed equality tokens, and key redaction.
+"""Column encryption with Spark's AES functions, keyed equality tokens, and keys kept out of plans.
 
 * ``encrypt`` uses AES-GCM with a fresh random IV per value, so equal plaintexts give
   different ciphertexts and any change to a ciphertext makes decryption fail.
 * ``token`` is HMAC-SHA-256 (RFC 2104) built from two nested ``sha2`` calls: equal texts
   give equal tokens, so protected columns can still be joined, grouped and looked up.
-* ``protect_keys`` adds the keys (and key-derived pads) to the session's redaction pattern,
-  so plans and logs show ``*********(redacted)`` instead of key material.
+* ``secret`` passes keys and key-derived pads so that plans and logs do not show them.
 """
 
 from __future__ import annotations
 
 import hashlib
 import hmac
-import re
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-REDACTION = "spark.sql.redaction.string.regex"
 BLOCK = 64  # SHA-256 block size in bytes
 
 
@@ -33,19 +30,13 @@ def _pads(token_key: str | bytes) -> tuple[bytes, bytes]:
     return bytes(b ^ 0x36 for b in k), bytes(b ^ 0x5C for b in k)
 
 
-def protect_keys(spark: SparkSession, *keys: str | bytes) -> None:
-    """Redact the given keys, in text and hex form, from plans and logs of this session."""
-    parts = []
-    for key in keys:
-        raw = _key_bytes(key)
-        if isinstance(key, str):
-            parts.append(re.escape(key))
-        parts.append(raw.hex().upper())
-        for pad in _pads(raw):
-            parts.append(pad.hex().upper())
-    current = spark.conf.get(REDACTION, None)
-    pattern = "|".join(p for p in parts if p)
-    spark.conf.set(REDACTION, f"{current}|{pattern}" if current else pattern)
+def secret(value: bytes) -> Column:
+    """``value`` as a column whose plan does not show it.
+
+    Literals are printed in plans, which Spark writes to its event log without redaction. A
+    scalar subquery over a one-row table is printed by its number only.
+    """
+    return SparkSession.getActiveSession().createDataFrame([(value,)], "secret binary").scalar()
 
 
 def encrypt(col: Column, key: str | bytes) -> Column:
@@ -54,25 +45,25 @@ def encrypt(col: Column, key: str | bytes) -> Column:
     Every evaluation draws a new IV, so store (write or checkpoint) the result before
     referring to the ciphertext column more than once in later expressions.
     """
-    return F.aes_encrypt(col.cast("string").cast("binary"), F.lit(_key_bytes(key)), F.lit("GCM"))
+    return F.aes_encrypt(col.cast("string").cast("binary"), secret(_key_bytes(key)), F.lit("GCM"))
 
 
 def decrypt(col: Column, key: str | bytes) -> Column:
     """Plaintext of ``encrypt``; fails on a wrong key or a changed ciphertext."""
-    return F.aes_decrypt(col, F.lit(_key_bytes(key)), F.lit("GCM")).cast("string")
+    return F.aes_decrypt(col, secret(_key_bytes(key)), F.lit("GCM")).cast("string")
 
 
 def try_decrypt(col: Column, key: str | bytes) -> Column:
     """Like ``decrypt`` but NULL where the integrity check fails."""
-    return F.try_aes_decrypt(col, F.lit(_key_bytes(key)), F.lit("GCM")).cast("string")
+    return F.try_aes_decrypt(col, secret(_key_bytes(key)), F.lit("GCM")).cast("string")
 
 
 def token(col: Column, token_key: str | bytes) -> Column:
     """HMAC-SHA-256 of a column's UTF-8 text under ``token_key``, as 32 bytes."""
     ipad, opad = _pads(token_key)
     text = col.cast("string").cast("binary")
-    inner = F.unhex(F.sha2(F.concat(F.lit(ipad), text), 256))
-    return F.unhex(F.sha2(F.concat(F.lit(opad), inner), 256))
+    inner = F.unhex(F.sha2(F.concat(secret(ipad), text), 256))
+    return F.unhex(F.sha2(F.concat(secret(opad), inner), 256))
 
 
 def token_of(value: str, token_key: str | bytes) -> bytes:

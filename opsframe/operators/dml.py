@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opsframe.sources.sinks import overwrite_mode
+
 
 def insert_with_defaults(target: DataFrame, rows: DataFrame, defaults: dict[str, Column] | None = None) -> DataFrame:
     """Append ``rows``; target columns they lack take their default, else NULL."""
@@ -50,10 +52,12 @@ def truncate_reload(spark: SparkSession, table: str, rows: DataFrame) -> DataFra
 
     Emptying overwrites the table with zero rows, which works for managed and external
     (located) tables alike; the load then overwrites again, so a rerun never doubles rows.
+    All partitions of a partitioned table are replaced, whatever the session's default is.
     """
     target = spark.table(table)
-    spark.createDataFrame([], target.schema).write.insertInto(table, overwrite=True)
-    rows.select(*target.columns).write.insertInto(table, overwrite=True)
+    with overwrite_mode(spark, "static"):
+        spark.createDataFrame([], target.schema).write.insertInto(table, overwrite=True)
+        rows.select(*target.columns).write.insertInto(table, overwrite=True)
     return spark.table(table)
 
 
@@ -92,7 +96,9 @@ def quarantine(
         bad = bad | F.col(c).isNull()
     for c, n in max_len.items():
         bad = bad | F.coalesce(F.char_length(F.col(c)) > n, F.lit(False))
-    marked = df.join(dups.withColumn("_dup", F.lit(True)), list(key), "left").withColumn(
-        "_bad", bad | F.coalesce(F.col("_dup"), F.lit(False)))
+    named = dups.select(*[F.col(c).alias(f"_dup_{c}") for c in key], F.lit(True).alias("_dup"))
+    # NULL keys repeat each other, as they do in the counts.
+    same = [F.col(c).eqNullSafe(F.col(f"_dup_{c}")) for c in key]
+    marked = df.join(named, same, "left").withColumn("_bad", bad | F.coalesce(F.col("_dup"), F.lit(False)))
     cols = df.columns
     return marked.filter(~F.col("_bad")).select(*cols), marked.filter(F.col("_bad")).select(*cols)

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 def bucket_checksums(df: DataFrame, key: str, buckets: int = 64) -> DataFrame:
     """Per key bucket: row count and the decimal sum of all rows' 64-bit hashes."""
-    row_hash = F.xxhash64(*[F.col(c) for c in df.columns]).cast("decimal(38,0)")
+    # Hashing skips NULLs, so each column's NULL flag is hashed too: a value moved to another
+    # column changes the hash.
+    row_hash = F.xxhash64(*[part for c in df.columns for part in (F.col(c), F.col(c).isNull())]).cast("decimal(38,0)")
     return df.groupBy(F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).alias("bucket")).agg(
         F.count(F.lit(1)).alias("rows"), F.sum(row_hash).alias("checksum")
     )
@@ -50,7 +52,7 @@ def row_differences(source: DataFrame, copy: DataFrame, cols: Sequence[str] | No
 
 
 def verify_copy(source: DataFrame, copy: DataFrame, key: str, buckets: int = 64) -> dict:
-    """Bucket summary, row detail and the copy's file list.
+    """Bucket summary, row detail and the files of ``copy``, which is read from files.
 
     The bucket checksums run first; the row-level comparison then reads only the buckets
     whose count or checksum differ, so identical parts of large tables are never joined
@@ -63,4 +65,4 @@ def verify_copy(source: DataFrame, copy: DataFrame, key: str, buckets: int = 64)
         rows = row_differences(source.filter(bucket.isin(*differing)), copy.filter(bucket.isin(*differing)))
     else:
         rows = row_differences(source.limit(0), copy.limit(0))
-    return {"buckets": summary, "rows": rows, "files": copy.inputFiles()}
+    return {"buckets": summary, "rows": rows, "files": copy.select(F.col("_metadata.file_path").alias("file")).distinct()}

@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 
 from opsframe.sources.tables import read_table
 
-# Audit action ids of permission statements and of logons.
+# Audit action ids of permission statements and of successful logons.
 PERMISSION_ACTIONS = ("G", "D", "R")
-LOGON_ACTIONS = ("LGIS", "LGIF")
+LOGON_ACTION = "LGIS"
 
 VERB = r"^\s*(GRANT|DENY|REVOKE)\b"
-PERMISSION = r"^\s*\w+\s+(\w+)\s+ON\b"
+PERMISSIONS = r"^\s*\w+\s+(.+?)\s+ON\b"
 SECURABLE_SCHEMA = r"\bON\s+(?:SCHEMA::)?\[([^\]]+)\]"
 SECURABLE_OBJECT = r"\bON\s+\[[^\]]+\]\.\[([^\]]+)\]"
 GRANTEE = r"\b(?:TO|FROM)\s+\[([^\]]+)\]"
@@ -37,7 +37,7 @@ def permission_entries(events: DataFrame) -> DataFrame:
     parsed = stmts.select(
         "database_name", "event_time", "sequence_number",
         F.upper(F.regexp_extract("statement", VERB, 1)).alias("verb"),
-        F.upper(F.regexp_extract("statement", PERMISSION, 1)).alias("permission"),
+        F.explode(F.split(F.upper(F.regexp_extract("statement", PERMISSIONS, 1)), r"\s*,\s*")).alias("permission"),
         F.regexp_extract("statement", SECURABLE_SCHEMA, 1).alias("schema_name"),
         F.nullif(F.regexp_extract("statement", SECURABLE_OBJECT, 1), F.lit("")).alias("object_name"),
         F.regexp_extract("statement", GRANTEE, 1).alias("grantee"),
@@ -66,8 +66,9 @@ def effective(events: DataFrame) -> DataFrame:
     held = entries.join(members, (entries.grantee == members.principal)
                         & (entries.database_name == members.database_name)).select(
         entries.database_name, "login", "permission", "schema_name", "object_name", "state")
-    objects = entries.filter(F.col("object_name").isNotNull()).select(
-        "database_name", "schema_name", "object_name").distinct()
+    # Schema entries reach every object that any event names, with or without an entry of its own.
+    place = ["database_name", "schema_name", "object_name"]
+    objects = entries.select(*place).unionByName(events.select(*place)).dropna().distinct()
     on_schema = held.filter(F.col("object_name").isNull()).drop("object_name").join(
         objects, ["database_name", "schema_name"])
     on_object = held.filter(F.col("object_name").isNotNull())
@@ -84,7 +85,7 @@ def orphans(events: DataFrame) -> DataFrame:
         F.regexp_extract("statement", USER_FOR_LOGIN, 1).alias("user_name"),
         F.regexp_extract("statement", USER_FOR_LOGIN, 2).alias("login_name"),
     ).distinct()
-    logins = events.filter(F.rtrim("action_id").isin(*LOGON_ACTIONS)).select(
+    logins = events.filter(F.rtrim("action_id") == LOGON_ACTION).select(
         F.col("server_principal_name").alias("login")).distinct()
     gone = users.join(logins, users.login_name == logins.login, "left_anti")
     by_name = logins.select(F.lower("login").alias("_name"), "login").groupBy("_name").agg(

@@ -1,8 +1,8 @@
 """Data protection jobs: row-level filtering, masking, column encryption and classification.
 
 These jobs publish protected datasets and reports; they are not an access-control boundary,
-since anyone who can read the source files can bypass them. Keys are arguments and are
-redacted from the session's plans before any expression that holds them is built.
+since anyone who can read the source files can bypass them. Keys are arguments
+and reach the functions by subqueries, so plans and logs do not show them.
 """
 
 from __future__ import annotations
@@ -66,14 +66,12 @@ def mask_changes(changes: DataFrame, unmask: bool = False) -> DataFrame:
 
 def encrypt_columns(df: DataFrame, columns: dict[str, str], key: str | bytes, keep: Sequence[str]) -> DataFrame:
     """``keep`` columns plus one randomized ciphertext column per entry of ``columns``."""
-    crypto.protect_keys(df.sparkSession, key)
     return df.select(*keep, *[crypto.encrypt(F.col(src), key).alias(dst) for src, dst in columns.items()])
 
 
 def searchable(df: DataFrame, column: str, key: str | bytes, token_key: str | bytes,
                keep: Sequence[str], prefix: str) -> DataFrame:
     """Randomized ciphertext plus a keyed equality token of one column."""
-    crypto.protect_keys(df.sparkSession, key, token_key)
     return df.select(
         *keep,
         crypto.encrypt(F.col(column), key).alias(f"{prefix}_cipher"),
@@ -84,7 +82,6 @@ def searchable(df: DataFrame, column: str, key: str | bytes, token_key: str | by
 def rekey(df: DataFrame, cipher: str, old_key: str | bytes, new_key: str | bytes, keep: Sequence[str]) -> DataFrame:
     """Re-encrypt under ``new_key``; rows whose ciphertext fails its integrity check are
     reported as ``damaged`` and get no new ciphertext."""
-    crypto.protect_keys(df.sparkSession, old_key, new_key)
     plain = crypto.try_decrypt(F.col(cipher), old_key)
     damaged = F.col(cipher).isNotNull() & plain.isNull()
     return df.select(

@@ -212,7 +212,7 @@ def report_last_run(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def report_run_detail(
-    spark: SparkSession, base_dir: str, user: str | None = None, path_pattern: str | None = "/company sales/%"
+    spark: SparkSession, base_dir: str, user: str | None = None, path_pattern: str | None = None
 ) -> DataFrame:
     """Single runs with user, report, times, parameters and source, newest first."""
     return run_detail(_runs(spark, base_dir), _catalog(spark, base_dir), user, path_pattern)
@@ -282,7 +282,6 @@ FROM report_runs r JOIN report_catalog c ON r.report_id = c.item_id GROUP BY 1 O
 REPORT_RUN_DETAIL_SQL = _RUNS_SQL + """
 SELECT r.log_entry_id, r.user_name, c.name, r.time_start, r.time_end, r.parameters, r.source
 FROM runs r JOIN report_catalog c ON r.report_id = c.item_id
-WHERE lower(c.path) LIKE '/company sales/%'
 ORDER BY r.time_start DESC, r.log_entry_id
 """
 

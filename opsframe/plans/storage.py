@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import os
+import uuid
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
@@ -46,13 +47,17 @@ def read_date_range(stored: DataFrame, col: str, bounds: Sequence[str], lo: str,
 
 
 def switch_out(stored: DataFrame, n: int, bounds: Sequence[str], table_path: str, archive_path: str):
-    """Move range ``n`` to an archive dataset; returns ``(table, archive)`` as stored."""
+    """Move range ``n`` to an archive dataset; returns ``(table, archive)`` as stored.
+
+    ``table_path`` must be a new place: files that ``stored`` is read from are not overwritten.
+    """
     rg.check_partition(bounds, n)
     spark = stored.sparkSession
-    stored.filter(F.col("partition_number") == n).write.mode("overwrite").partitionBy(
-        "partition_number").parquet(archive_path)
-    stored.filter(F.col("partition_number") != n).write.mode("overwrite").partitionBy(
-        "partition_number").parquet(table_path)
+    for target in (table_path, archive_path):
+        if sinks.path_exists(spark, target):
+            raise ValueError(f"{target} already exists")
+    stored.filter(F.col("partition_number") == n).write.partitionBy("partition_number").parquet(archive_path)
+    stored.filter(F.col("partition_number") != n).write.partitionBy("partition_number").parquet(table_path)
     return spark.read.parquet(table_path), spark.read.parquet(archive_path)
 
 
@@ -79,31 +84,57 @@ def switch_in(
     return spark.read.parquet(table_path)
 
 
-# Physical layout keyed by range start. Directories are named by the lower bound of the
-# range their rows were written under; range numbers are derived from the current bounds
-# when the table is read. Removing a bound (merge) therefore moves no data, and adding one
-# (split) rewrites only the directory of the range being split.
+# Physical layout keyed by range start. Rows lie in folders named by the lower bound they were
+# written under, and a manifest says which folders make up the table. Range numbers are derived
+# from the current bounds when the table is read, so removing a bound (merge) moves no data.
+# Adding one (split) writes the rows of that range to new folders and then a new manifest; until
+# that is complete, readers see the old folders, which stay in place.
 RANGE_START = "range_start"
 FIRST_START = "0001-01-01"
+MANIFEST = "_manifest"
 
 
 def range_start(col, bounds: Sequence[str]):
     out = F.lit(FIRST_START)
-    for b in bounds:
+    for b in sorted(bounds, key=rg.parse_bound):
         out = F.when(col >= ts(b), F.lit(b)).otherwise(out)
     return out
 
 
+def _manifest(spark: SparkSession, path: str) -> tuple[int, list[tuple[str, str]]]:
+    """The latest version and its ``(range start, folder)`` entries: one for each range and split."""
+    entries = spark.read.parquet(f"{path}/{MANIFEST}").collect()
+    version = max(e["version"] for e in entries)
+    return version, [(e["start"], e["folder"]) for e in entries if e["version"] == version and e["folder"]]
+
+
+def _write_ranges(df: DataFrame, col: str, bounds: Sequence[str], path: str) -> list[tuple[str, str]]:
+    """Write rows to a new folder of ``path`` and return its manifest entries."""
+    name = f"rows-{uuid.uuid4().hex}"
+    df.withColumn(RANGE_START, range_start(F.col(col), bounds)).write.partitionBy(RANGE_START).parquet(f"{path}/{name}")
+    starts = [FIRST_START, *bounds]
+    found = [b for b in starts if sinks.path_exists(df.sparkSession, f"{path}/{name}/{RANGE_START}={b}")]
+    return [(b, f"{name}/{RANGE_START}={b}") for b in found]
+
+
+def _write_manifest(spark: SparkSession, path: str, version: int, entries: list[tuple[str, str]]) -> None:
+    # An empty table keeps one entry without a folder. One file makes the commit a single rename.
+    rows = [(version, start, folder) for start, folder in entries or [(FIRST_START, None)]]
+    spark.createDataFrame(rows, "version int, start string, folder string").coalesce(1).write.mode("append").parquet(f"{path}/{MANIFEST}")
+
+
 def store_by_range_start(df: DataFrame, col: str, bounds: Sequence[str], path: str) -> DataFrame:
+    """Store a table at ``path``, a new folder, by the range that each row falls in."""
     rg.as_bounds(bounds)
-    df.withColumn(RANGE_START, range_start(F.col(col), bounds)).write.mode("overwrite").partitionBy(
-        RANGE_START).parquet(path)
-    return read_by_range_start(df.sparkSession, path)
+    entries = _write_ranges(df, col, bounds, path)
+    _write_manifest(df.sparkSession, path, 1, entries)
+    return read_by_range_start(df.sparkSession, path, df.schema)
 
 
-def read_by_range_start(spark: SparkSession, path: str) -> DataFrame:
-    # Directory values are read back as text, so they compare with bounds as written.
-    return spark.read.parquet(path).withColumn(RANGE_START, F.col(RANGE_START).cast("string"))
+def read_by_range_start(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """All rows of a stored table; ``schema`` is needed only where it may be empty."""
+    folders = [f"{path}/{folder}" for _, folder in _manifest(spark, path)[1]]
+    return spark.read.parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
 def numbered_by_bounds(stored: DataFrame, col: str, bounds: Sequence[str]) -> DataFrame:
@@ -112,26 +143,24 @@ def numbered_by_bounds(stored: DataFrame, col: str, bounds: Sequence[str]) -> Da
 
 
 def split_stored_range(spark: SparkSession, path: str, col: str, bounds: Sequence[str], at: str) -> list[str]:
-    """Add bound ``at``; only the directory of the range holding ``at`` is rewritten.
+    """Add bound ``at``; only rows of the range that holds ``at`` are rewritten.
 
-    Step one writes the rows at or above ``at`` to the new range's directory; step two
-    overwrites the old directory with the rows below ``at``. Spark's job commit marks a
-    finished write with ``_SUCCESS``, so a rerun after a failure -- or of a finished split --
-    takes the upper rows from the new directory once it is committed and from the old one
-    otherwise, and produces the same table.
+    A split that stopped before its manifest was written left the table as it was and can be
+    run again. An empty range needs no rewrite.
     """
     if at in bounds:
         raise ValueError(f"{at} is already a bound")
     new_bounds = sorted([*bounds, at], key=rg.parse_bound)
     i = new_bounds.index(at)
-    lower = new_bounds[i - 1] if i > 0 else FIRST_START
-    lower_dir, upper_dir = f"{path}/{RANGE_START}={lower}", f"{path}/{RANGE_START}={at}"
-    above = F.coalesce(F.col(col) >= ts(at), F.lit(False))
-    # Materialized first: the directory being read is overwritten below.
-    old = spark.read.parquet(lower_dir).checkpoint(eager=True)
-    if not sinks.path_exists(spark, f"{upper_dir}/_SUCCESS"):
-        old.filter(above).write.mode("overwrite").parquet(upper_dir)
-    old.filter(~above).write.mode("overwrite").parquet(lower_dir)
+    lower = rg.parse_bound(new_bounds[i - 1] if i > 0 else FIRST_START)
+    upper = rg.parse_bound(new_bounds[i + 1]) if i + 1 < len(new_bounds) else None
+    version, entries = _manifest(spark, path)
+    # Ranges merged earlier may have left several folders in this range.
+    inside = [e for e in entries if rg.parse_bound(e[0]) >= lower and (upper is None or rg.parse_bound(e[0]) < upper)]
+    if inside:
+        rows = spark.read.parquet(*[f"{path}/{folder}" for _, folder in inside])
+        written = _write_ranges(rows, col, new_bounds, path)
+        _write_manifest(spark, path, version + 1, [e for e in entries if e not in inside] + written)
     return new_bounds
 
 
@@ -214,7 +243,7 @@ def profile(df: DataFrame, column: str, buckets: int = 10) -> DataFrame:
     """Rows, NULLs, exact distinct count, density and an equal-width histogram of a column."""
     v = F.col(column).cast("double")
     stats = df.agg(
-        F.count(F.lit(1)).alias("rows"), F.count(v).alias("n"), F.count_distinct(v).alias("distinct_values"),
+        F.count(F.lit(1)).alias("rows"), F.count(v).alias("n"), F.count_distinct(F.col(column)).alias("distinct_values"),
         F.min(v).alias("lo"), F.max(v).alias("hi"),
     ).first()  # one summary row
     rows, n, distinct, lo, hi = stats["rows"], stats["n"], stats["distinct_values"], stats["lo"], stats["hi"]
@@ -386,13 +415,27 @@ def profile_column(
 
 
 def fact_date_range(spark: SparkSession, base_dir: str, lo: str = "1996-01-01", hi: str = "1996-03-31") -> DataFrame:
-    """Order numbers of fact lines shipped in ``[lo, hi]``."""
-    return date_range_lines(read_table(spark, base_dir, "lineitem"), lo, hi)
+    """Order numbers of fact lines shipped in ``[lo, hi]``, from the copy clustered by ship date.
+
+    The plain and the cached table must give as many lines.
+    """
+    layouts = fact_layouts(read_table(spark, base_dir, "lineitem"), work_path(spark, "facts"))
+    found = {name: date_range_lines(df, lo, hi) for name, df in layouts.items()}
+    counts = {name: df.count() for name, df in found.items()}
+    layouts["cached"].unpersist()
+    if len(set(counts.values())) > 1:
+        raise ValueError(f"layouts differ: {counts}")
+    return found["clustered"]
 
 
 def fact_global_totals(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Ungrouped totals over the whole fact table."""
-    return global_totals(read_table(spark, base_dir, "lineitem"))
+    """Ungrouped totals over the whole fact table, which must agree on all of its layouts."""
+    layouts = fact_layouts(read_table(spark, base_dir, "lineitem"), work_path(spark, "facts"))
+    totals = {name: global_totals(df).first() for name, df in layouts.items()}
+    layouts["cached"].unpersist()
+    if len(set(totals.values())) > 1:
+        raise ValueError(f"layouts differ: {totals}")
+    return global_totals(layouts["plain"])
 
 
 # Reference SQL (DuckDB) ----------------------------------------------------------------

@@ -66,6 +66,11 @@ AUDIT_LOG = _schema(
     ("object_name", S), ("statement", S), ("user_defined_information", S), ("host_name", S),
     ("audit_name", S), ("file_name", S),
 )
+OBJECT_DEPENDENCIES = _schema(
+    ("dependency_id", L), ("database_name", S), ("schema_name", S), ("object_name", S), ("object_type", S), ("owner_name", S),
+    ("database_chaining", B), ("referenced_database_name", S), ("referenced_schema_name", S), ("referenced_object_name", S),
+    ("referenced_type", S), ("referenced_owner_name", S), ("referenced_database_chaining", B),
+)
 ROW_CHANGES = _schema(
     ("change_seq", L), ("txn_id", L), ("op", S), ("customer_key", L), ("first_name", S),
     ("last_name", S), ("email", S), ("birth_date", T.DateType()),
@@ -95,6 +100,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "report_runs": REPORT_RUNS,
     "audit_actions": AUDIT_ACTIONS,
     "audit_log": AUDIT_LOG,
+    "object_dependencies": OBJECT_DEPENDENCIES,
     "row_changes": ROW_CHANGES,
     "query_stats": QUERY_STATS,
     "backup_history": BACKUP_HISTORY,

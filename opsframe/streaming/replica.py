@@ -8,12 +8,12 @@ Each micro-batch (``foreachBatch``) does three things:
    committed (commit record seen, no rollback), rolled back, and still pending;
 3. merges the committed changes into the replica, which is stored in hash buckets of the
    key: only the buckets the batch touches are read, merged (highest sequence number wins,
-   delete markers kept) and rewritten with dynamic partition overwrite.
+   delete markers kept) and written to a new version; readers take each bucket's latest one.
 
 Because the merge keeps sequence numbers and delete markers, a late change never overwrites
 a newer one and never revives a deleted key, and repeating a batch -- which ``foreachBatch``
-may do after a failure -- gives the same replica. Merged buckets are checkpointed before the
-overwrite so a bucket is never overwritten while it is being read.
+may do after a failure -- gives the same replica. A version is never changed after its batch, so
+a failure at any moment leaves the replica as it was before the batch.
 """
 
 from __future__ import annotations
@@ -66,7 +66,7 @@ class ReplicaWriter:
         committed = with_status.filter(F.col("_c") & ~F.col("_r")).select(*self.schema.fieldNames())
         waiting = with_status.filter(F.col("_c").isNull()).select(*self.schema.fieldNames())
         waiting.write.mode("overwrite").parquet(os.path.join(self.pending, f"v={batch_id:012d}"))
-        self._merge(spark, committed)
+        self._merge(spark, committed, batch_id)
         batch.unpersist()
 
     def _latest_pending(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
@@ -80,28 +80,43 @@ class ReplicaWriter:
             return None
         return spark.read.parquet(self.pending).filter(F.col("v") == versions).drop("v")
 
-    def _merge(self, spark: SparkSession, committed: DataFrame) -> None:
+    def _rows(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
+        """Rows of each bucket's latest version, of batches before ``before`` only.
+
+        Versions are whole buckets in a folder for each batch, so the last complete version stays
+        readable while the next one is written. A folder without its success marker is not read.
+        """
+        if not _exists(spark, self.replica):
+            return None
+        versions = spark.read.parquet(self.replica).groupBy("bucket", "version").agg(F.count(F.lit(1)).alias("n"))
+        newest = versions.agg(F.max("version")).first()[0]
+        if before is None and newest is not None and not _exists(spark, os.path.join(self.replica, f"version={newest}", "_SUCCESS")):
+            before = newest
+        if before is not None:
+            versions = versions.filter(F.col("version") < before)
+        # One row for each bucket.
+        latest = versions.groupBy("bucket").agg(F.max("version").alias("version"))
+        return spark.read.parquet(self.replica).join(F.broadcast(latest), ["bucket", "version"])
+
+    def _merge(self, spark: SparkSession, committed: DataFrame, batch_id: int) -> None:
         changes = committed.select(self.key, *self.cols, self.seq, self.op).withColumn("bucket", self._bucket())
         # At most ``buckets`` distinct values reach the driver.
         touched = [r[0] for r in changes.select("bucket").distinct().collect()]
         if not touched:
             return
         parts = changes
-        if _exists(spark, self.replica):
-            current = spark.read.parquet(self.replica).filter(F.col("bucket").isin(*touched))
-            parts = parts.unionByName(current.select(*parts.columns))
+        stored = self._rows(spark, before=batch_id)
+        if stored is not None:
+            parts = parts.unionByName(stored.filter(F.col("bucket").isin(*touched)).select(*parts.columns))
         merged = latest_by_key(parts.drop("bucket"), self.key, self.cols, self.seq, self.op)
-        merged = merged.withColumn("bucket", self._bucket()).checkpoint(eager=True)
-        (
-            merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket").parquet(self.replica)
-        )
+        target = os.path.join(self.replica, f"version={batch_id}")
+        merged.withColumn("bucket", self._bucket()).write.mode("overwrite").partitionBy("bucket").parquet(target)
 
     def current(self, spark: SparkSession) -> DataFrame:
         """Visible replica rows: delete markers removed."""
-        if not _exists(spark, self.replica):
+        table = self._rows(spark)
+        if table is None:
             return spark.createDataFrame([], self.schema).select(self.key, *self.cols, self.seq)
-        table = spark.read.parquet(self.replica)
         return table.filter(F.col(self.op) != "D").select(self.key, *self.cols, self.seq)
 
 

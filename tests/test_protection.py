@@ -33,12 +33,15 @@ def test_encryption_laws(spark, sf001):
     assert wrong.filter(F.col("x").isNotNull()).count() == 0
 
 
-def test_keys_are_redacted_from_plans(spark, sf001):
+def test_keys_do_not_stand_in_plans(spark, sf001):
     df = pr.encrypt_feed_columns(spark, sf001, KEY)
     buf = io.StringIO()
     with contextlib.redirect_stdout(buf):
         df.explain(True)
-    assert KEY not in buf.getvalue() and "redacted" in buf.getvalue()
+    plan = buf.getvalue()
+    assert "aes" in plan
+    assert KEY not in plan
+    assert KEY.encode().hex() not in plan.lower()
 
 
 def test_tokens_match_hmac_and_support_lookup(spark, sf001):

@@ -125,13 +125,11 @@ def test_split_rewrites_one_range_and_merge_moves_nothing(spark, sf001, scratch)
     orders = spark.read.parquet(f"{sf001}/rental_orders.parquet")
     path = os.path.join(scratch, "by_start")
     st.store_by_range_start(orders, "order_date", st.DEFAULT_BOUNDS, path)
-    before = {d: sorted(os.listdir(os.path.join(path, d))) for d in os.listdir(path) if d.startswith("range_start=")}
+    before = {e[0]: e[1] for e in st._manifest(spark, path)[1]}
     new_bounds = st.split_stored_range(spark, path, "order_date", st.DEFAULT_BOUNDS, "2024-08-15")
-    after = {d: sorted(os.listdir(os.path.join(path, d))) for d in os.listdir(path) if d.startswith("range_start=")}
-    changed = {d for d in after if before.get(d) != after[d]}
-    assert changed == {"range_start=2024-07-01", "range_start=2024-08-15"}
-    stored = st.read_by_range_start(spark, path)
-    assert stored.count() == orders.count()
+    after = {e[0]: e[1] for e in st._manifest(spark, path)[1]}
+    assert {b for b in after if before.get(b) != after[b]} == {"2024-07-01", "2024-08-15"}
+    assert st.read_by_range_start(spark, path).count() == orders.count()
     # a rerun of the same split leaves the same rows
     st.split_stored_range(spark, path, "order_date", st.DEFAULT_BOUNDS, "2024-08-15")
     assert st.read_by_range_start(spark, path).count() == orders.count()
@@ -139,3 +137,39 @@ def test_split_rewrites_one_range_and_merge_moves_nothing(spark, sf001, scratch)
     want = orders.select("order_id", rg.partition_number(F.col("order_date"), new_bounds).alias("partition_number"))
     assert sorted(numbered.select("order_id", "partition_number").collect()) == sorted(want.collect())
     assert st.merge_stored_ranges(new_bounds, "2024-08-15") == list(st.DEFAULT_BOUNDS)
+
+
+def test_merge_then_split_at_the_same_bound_and_empty_ranges_keep_all_rows(spark, sf001, scratch):
+    orders = spark.read.parquet(f"{sf001}/rental_orders.parquet")
+    path = os.path.join(scratch, "t")
+    st.store_by_range_start(orders, "order_date", st.DEFAULT_BOUNDS, path)
+    bounds = st.merge_stored_ranges(st.DEFAULT_BOUNDS, "2024-07-01")
+    for at in ("2024-07-01", "2030-01-01", "2031-01-01", "1999-01-01"):
+        bounds = st.split_stored_range(spark, path, "order_date", bounds, at)
+    assert sorted(st.read_by_range_start(spark, path).select("order_id").collect()) == sorted(orders.select("order_id").collect())
+
+
+def test_unfinished_split_leaves_the_table_readable(spark, sf001, scratch, monkeypatch):
+    orders = spark.read.parquet(f"{sf001}/rental_orders.parquet")
+    path = os.path.join(scratch, "t")
+    st.store_by_range_start(orders, "order_date", st.DEFAULT_BOUNDS, path)
+    with monkeypatch.context() as patch:
+        patch.setattr(st, "_write_manifest", lambda *args: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            st.split_stored_range(spark, path, "order_date", st.DEFAULT_BOUNDS, "2024-08-15")
+    assert st.read_by_range_start(spark, path).count() == orders.count()
+    st.split_stored_range(spark, path, "order_date", st.DEFAULT_BOUNDS, "2024-08-15")
+    assert st.read_by_range_start(spark, path).count() == orders.count()
+
+
+def test_switch_out_refuses_existing_targets(spark, scratch):
+    rows = spark.createDataFrame([("2024-01-01",)], "d string").selectExpr("cast(d as timestamp_ntz) d")
+    path = os.path.join(scratch, "t")
+    stored = st.store_partitioned(rows, "d", st.DEFAULT_BOUNDS, path)
+    with pytest.raises(ValueError):
+        st.switch_out(stored, 1, st.DEFAULT_BOUNDS, path, os.path.join(scratch, "a"))
+
+
+def test_profile_counts_close_large_numbers_apart(spark):
+    rows = spark.createDataFrame([(2**53,), (2**53 + 1,)], "v long")
+    assert st.profile(rows, "v", 2).first().distinct_values == 2
