@@ -80,7 +80,7 @@ def _encoded(batches: Iterable[pa.RecordBatch], lines: tuple[str, ...], text: st
 
 def _decoded(batches: Iterable[pa.RecordBatch], lines: tuple[str, ...]) -> Iterator[pa.RecordBatch]:
     _, table, starts = _codec(lines)
-    for batch in slices(batches, "ids", 16 << 20):
+    for batch in slices(batches, "ids", 4 << 20):
         data, offsets = text_bytes(batch.column("ids"))
         ids = np.frombuffer(data.tobytes(), "<u4")
         lengths = starts[ids + 1] - starts[ids]

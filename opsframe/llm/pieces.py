@@ -16,7 +16,7 @@ import pyarrow as pa
 
 from opsframe.llm.words import span_hashes, text_bytes
 
-REMEMBERED = 3_000_000
+REMEMBERED = 1_000_000
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, *range(9, 14), *range(28, 32)]] = True
@@ -67,7 +67,7 @@ class PieceEncoder:
     def _forget(self) -> None:
         """Known hashes in order, and the place and length of each piece's ids in ``ids``."""
         self.hashes = np.zeros(0, np.uint64)
-        self.place, self.length, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
+        self.place, self.length, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros(0, np.uint32)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in a row, and where each text's ids begin and end; null is empty."""
@@ -96,6 +96,6 @@ class PieceEncoder:
         length = np.fromiter(map(len, lists), np.int64, len(lists))
         place = len(self.ids) + np.cumsum(length) - length
         self.ids = np.concatenate([self.ids, np.fromiter((i for ids in lists for i in ids), np.uint32, int(length.sum()))])
-        order = np.argsort(merged := np.concatenate([self.hashes, hashes[new]]), kind="stable")
-        self.hashes = merged[order]
-        self.place, self.length = np.concatenate([self.place, place])[order], np.concatenate([self.length, length])[order]
+        before = np.searchsorted(self.hashes, hashes[new])
+        self.hashes = np.insert(self.hashes, before, hashes[new])
+        self.place, self.length = np.insert(self.place, before, place), np.insert(self.length, before, length.astype(np.int32))

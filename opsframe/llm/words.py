@@ -3,7 +3,7 @@
 A word is a run of bytes other than space and the control characters 9 to 13, so other
 white space (such as a no-break space) belongs to words. Words and word sequences are
 identified by 64-bit hashes; equal sequences have equal hashes at every place and in every
-task. Rows are worked on in slices of a few megabytes of text; one longer text forms a slice
+task. Rows are worked on in slices of about a megabyte of text; one longer text forms a slice
 of its own, so memory follows the longest text and not the number of rows.
 """
 
@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 _BYTE_STEP = 0x9E3779B97F4A7C15
 _WORD_STEP = 0xD1342543DE82EF95
