@@ -8,7 +8,8 @@ and their texts are then compared exactly.
 Counts alone cannot tell unrelated texts of one length far enough apart to search all documents
 in one tree. Trees are therefore built over blocks. Sets of n shingles with a similarity of at
 least t share one of their first n - ceil(t n) + 1 shingles in any fixed order, so the documents
-with one such shingle form a block, and no pair is lost. Shingles of passages found in many texts
+with one such shingle form a block, and no pair is lost. With n / 50 more first shingles, a pair
+must also meet in that many more blocks, which sets long texts apart. Shingles of passages found in many texts
 come last in the order, which keeps blocks small. Where very many copies of one text share their
 shingles, each is first compared with the smallest id among them; the trees then only look for
 pairs of documents that are not yet connected.
@@ -30,7 +31,8 @@ from opsframe.session import ensure_checkpoint_dir, work_path
 
 GROUPS = 64
 NODE = 32
-COMMON_IN_SLICE = 4
+COMMON_IN_SLICE = 3
+EXTRA = 50
 MOST_COMMON = 1 << 18
 ID_BUCKETS = 1 << 20
 BLOCK_POINTS = 2000
@@ -94,11 +96,29 @@ def tree_pairs(points: np.ndarray, component: np.ndarray, percent: int) -> tuple
     return left[apart], right[apart]
 
 
+def block_pairs(points: np.ndarray, component: np.ndarray, block: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """``tree_pairs`` of each block of rows, which stand together. Blocks that fit in one node of a
+    tree are compared all at once."""
+    starts = np.flatnonzero(np.append(True, block[1:] != block[:-1]))
+    ends = np.append(starts[1:], len(block))
+    small = np.repeat(ends - starts <= NODE, ends - starts)
+    sizes, found = points.sum(axis=1, dtype=np.int64), []
+    for step in range(1, min(NODE, len(block))):
+        left = np.flatnonzero(small[:-step] & (block[:-step] == block[step:]) & (component[:-step] != component[step:]))
+        shared = np.minimum(points[left], points[left + step]).sum(axis=1, dtype=np.int64)
+        left = left[shared >= least_shared(sizes[left] + sizes[left + step], percent)]
+        found.append((left, left + step))
+    for begin, end in zip(starts[~small[starts]], ends[~small[starts]]):
+        left, right = tree_pairs(points[begin:end], component[begin:end], percent)
+        found.append((begin + left, begin + right))
+    return tuple(np.concatenate(x) for x in zip(*found)) if found else (starts[:0], starts[:0])
+
+
 def _features(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Each document's number of shingles, digest of the set, first shingles and group counts."""
 
     def common(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", 2 << 20):
             found, counts = np.unique(shingles(batch.column("text"), size)[0], return_counts=True)
             often = counts >= COMMON_IN_SLICE
             yield pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(counts[often])], ["shingle", "n"])
@@ -116,7 +136,7 @@ def _features(docs: DataFrame, size: int, percent: int) -> DataFrame:
             hashes, row = distinct(hashes >> np.uint64(1) | late.astype(np.uint64) << np.uint64(63), row)
             counts = np.bincount(row, minlength=batch.num_rows)
             starts = np.cumsum(counts) - counts
-            first = np.where(counts > 0, counts - -(-counts * percent // 100) + 1, 0)
+            first = np.where(counts > 0, np.minimum(counts - -(-counts * percent // 100) + 1 + counts // EXTRA, counts), 0)
             keys = hashes[np.arange(len(row)) - starts[row] < first[row]] >> np.uint64(16)
             points = np.bincount(row * GROUPS + (mixed(hashes) % np.uint64(GROUPS)).astype(np.int64), minlength=batch.num_rows * GROUPS)
             sums = [np.zeros(batch.num_rows, np.uint64) for _ in range(2)]
@@ -201,13 +221,14 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id: str =
         for table in whole_keys(batches, "tile"):
             ids, component, key = (table[name].to_numpy() for name in ("id", "component", "tile"))
             counts = np.frombuffer(b"".join(table["point"].to_pylist()), "<u4").reshape(-1, GROUPS)
-            starts = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
-            for begin, end in zip(starts, np.append(starts[1:], len(key))):
-                left, right = tree_pairs(counts[begin:end], component[begin:end], percent)
-                one, other = ids[begin:end][left], ids[begin:end][right]
-                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(one, other)), pa.array(np.maximum(one, other))], ["a", "b"])
-
-    found = points.repartition("tile").sortWithinPartitions("tile").mapInArrow(search, "a long, b long").distinct().checkpoint()
+            left, right = block_pairs(counts, component, key, percent)
+            one, other = ids[left], ids[right]
+            sizes = counts.sum(axis=1, dtype=np.int64)
+            meetings = 1 + np.minimum(sizes[left], sizes[right]) // EXTRA
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (np.minimum(one, other), np.maximum(one, other), meetings)], ["a", "b", "meetings"])
+
+    met = points.repartition("tile").sortWithinPartitions("tile").mapInArrow(search, "a long, b long, meetings long")
+    found = met.groupBy("a", "b", "meetings").agg(F.count("a").alias("n")).where("n >= meetings").select("a", "b").checkpoint()
     components = connected_components(links.unionAll(verified(found, texts, size, percent)).unionAll(
         filled.join(classes, ["n_shingles", "digest", "digest2"]).where("id <> leader").select(F.col("leader").alias("a"), F.col("id").alias("b"))
     ))
