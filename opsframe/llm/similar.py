@@ -11,8 +11,8 @@ least t share one of their first n - ceil(t n) + 1 shingles in any fixed order,
 with one such shingle form a block, and no pair is lost. With n / 50 more first shingles, a pair
 must also meet in that many more blocks, which sets long texts apart. Shingles of passages found in many texts
 come last in the order, which keeps blocks small. Where very many copies of one text share their
-shingles, each is first compared with the smallest id among them; the trees then only look for
-pairs of documents that are not yet connected.
+shingles, each is first compared with the smallest id that shares one of its min-hashes; the trees
+then only look for pairs of documents that are not yet connected.
 """
 
 from __future__ import annotations
@@ -139,6 +139,12 @@ def _features(docs: DataFrame, size: int, percent: int) -> DataFrame:
             first = np.where(counts > 0, np.minimum(counts - -(-counts * percent // 100) + 1 + counts // EXTRA, counts), 0)
             keys = hashes[np.arange(len(row)) - starts[row] < first[row]] >> np.uint64(16)
             points = np.bincount(row * GROUPS + (mixed(hashes) % np.uint64(GROUPS)).astype(np.int64), minlength=batch.num_rows * GROUPS)
+            # Min-hashes under three orders, in which common shingles do not come last.
+            plain = hashes << np.uint64(1)
+            least = np.zeros((batch.num_rows, 3), np.uint64)
+            if len(row):
+                orders = (plain, mixed(plain), mixed(plain ^ np.uint64(0x2545F4914F6CDD1D)))
+                least[counts > 0] = np.stack([np.minimum.reduceat(x, starts[counts > 0]) for x in orders], 1)
             sums = [np.zeros(batch.num_rows, np.uint64) for _ in range(2)]
             np.add.at(sums[0], row, mixed(hashes))
             np.add.at(sums[1], row, mixed(hashes ^ np.uint64(0x5851F42D4C957F2D)))
@@ -146,12 +152,13 @@ def _features(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 [
                     batch.column("id"), pa.array(counts), *[pa.array(x.view(np.int64)) for x in sums],
                     pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(first)), pa.int32()), pa.array(keys.view(np.int64))),
+                    pa.array(list(least.view(np.int64)), pa.list_(pa.int64())),
                     pa.array([p.tobytes() for p in points.astype("<u4").reshape(-1, GROUPS)], pa.binary()),
                 ],
-                ["id", "n_shingles", "digest", "digest2", "keys", "point"],
+                ["id", "n_shingles", "digest", "digest2", "keys", "min_hashes", "point"],
             )
 
-    return docs.select("id", "text").mapInArrow(measure, "id long, n_shingles long, digest long, digest2 long, keys array<long>, point binary")
+    return docs.select("id", "text").mapInArrow(measure, "id long, n_shingles long, digest long, digest2 long, keys array<long>, min_hashes array<long>, point binary")
 
 
 def both_sides(pairs: DataFrame, rows: DataFrame) -> DataFrame:
@@ -201,7 +208,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id: str =
     leaders = classes.select(F.col("leader").alias("id")).distinct()
     texts = docs.where("id is not null")
 
-    near = filled.select("id", F.slice("keys", 1, 2).alias("keys")).join(leaders, "id", "left_semi").select("id", F.explode("keys").alias("key"))
+    near = filled.select("id", "min_hashes").join(leaders, "id", "left_semi").select("id", F.explode("min_hashes").alias("key"))
     smallest = near.groupBy("key").agg(F.min("id").alias("a"))
     stars = near.join(smallest, "key").where("a < id").select("a", F.col("id").alias("b")).distinct()
     links = verified(stars.checkpoint(), texts, size, percent).checkpoint()
