@@ -33,7 +33,7 @@ GROUPS = 64
 NODE = 32
 COMMON_IN_SLICE = 3
 EXTRA = 50
-MOST_COMMON = 1 << 18
+MOST_COMMON = 1 << 20
 ID_BUCKETS = 1 << 20
 BLOCK_POINTS = 2000
 
