@@ -38,8 +38,8 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("base_dir")
     run.add_argument("--out", help="write the result as Parquet to this folder")
     run.add_argument("--show", type=int, default=0, help="print this many result rows")
-    run.add_argument("--master", default="local[*]")
-    run.add_argument("--partitions", type=int, default=200)
+    run.add_argument("--master", help="where to run; by default as spark-submit or its settings say")
+    run.add_argument("--partitions", type=int, help="number of shuffle partitions")
     args = parser.parse_args(argv)
     registry = jobs()
     if args.command == "list":

@@ -2,11 +2,12 @@
 
 Every job in the package is written against the public DataFrame API and works on any
 session. ``build_session`` gives the settings the jobs are tuned for: UTC session time,
-ANSI SQL, adaptive query execution with skew-join splitting, and no web UI.
+ANSI SQL, adaptive query execution with skew-join splitting, and no web UI. It leaves the master
+and the number of shuffle partitions to the cluster unless they are given.
 
 Jobs that must write intermediate or output datasets put them under the folder the cluster
-names in ``spark.checkpoint.dir`` (a shared file system on a real cluster). Only when that
-setting is missing -- as in a local test session -- is a private folder created.
+names in ``spark.checkpoint.dir`` (a shared file system on a real cluster). Where that setting is
+missing, a local session gets a private folder, and a session on a cluster is refused.
 """
 
 from __future__ import annotations
@@ -29,15 +30,18 @@ DEFAULT_CONF = {
 
 
 def build_session(
-    master: str = "local[*]",
+    master: str | None = None,
     app_name: str = "opsframe",
-    shuffle_partitions: int = 8,
+    shuffle_partitions: int | None = None,
     conf: dict[str, str] | None = None,
 ) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     settings = dict(DEFAULT_CONF)
-    settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings.update(conf or {})
     for key, value in settings.items():
         builder = builder.config(key, value)
@@ -48,7 +52,7 @@ def build_session(
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, creating a private one only if none is set."""
+    """Return the session's checkpoint folder, creating a private one only for a local session without any."""
     current = spark.conf.get("spark.checkpoint.dir", None)
     sc = spark.sparkContext
     if not current:
@@ -57,7 +61,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         if sc.getCheckpointDir() is None:
             sc.setCheckpointDir(current)
         return current.rstrip("/")
-    # Only a session without any configured folder (a local test session) gets a private one.
+    if sc.master != "local" and not sc.master.startswith("local["):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     current = tempfile.mkdtemp(prefix="opsframe-checkpoints-")
     sc.setCheckpointDir(current)
     return sc.getCheckpointDir() or current

@@ -7,9 +7,13 @@ import os
 import subprocess
 import sys
 import uuid
+from types import SimpleNamespace
+
+import pytest
 
 from opsframe.operators import dml, snapshots
 from opsframe.plans import customers, dependencies, entitlements, reconciliation
+from opsframe.session import ensure_checkpoint_dir
 from tests.oracle import assert_matches
 
 KEY = "made-up-key-for-this-test-012345"
@@ -72,6 +76,13 @@ def test_corrected_gold_load_drops_partitions_it_no_longer_fills(spark, sf001, s
     assert load(fewer, "2024-12-31", "c").count() == first // 2 + alone
 
 
+def test_cluster_without_a_shared_folder_is_refused():
+    for master in ("yarn", "spark://host:7077", "local-cluster[2,1,1024]"):
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+            ensure_checkpoint_dir(SimpleNamespace(conf={}, sparkContext=context))
+
+
 def test_keys_stay_out_of_the_event_log(scratch):
     folder = os.path.join(scratch, "events")
     os.makedirs(folder)
