@@ -24,8 +24,10 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near duplicates, keep the document of smallest id; rows without id stay."""
-    groups = similar.near_duplicates(docs)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    path = work_path(spark, "similar")
+    similar.near_duplicates(docs).where("doc_id <> component_id").select("doc_id").distinct().write.parquet(path)
+    # Read from files, the ids have a known size: Spark moves them to the texts while they are few.
+    return docs.join(spark.read.parquet(path), "doc_id", "left_anti").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
