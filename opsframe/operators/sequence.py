@@ -8,9 +8,9 @@ of ``width`` consecutive values. Because the values are unique, a chunk holds at
 Each chunk's first (or last) row is then found with a partial aggregate, and a second window
 over the much smaller per-chunk table links each chunk to its neighbour chunk of the same
 key. A key with ``n`` rows thus costs windows of at most ``width`` and ``range / width``
-rows, whatever its share of the table. The default width (65,536) needs no extra pass;
-``width=None`` chooses it from the data as about the square root of the order column's
-span (one min/max aggregate), which bounds both window levels by roughly that many rows.
+rows, whatever its share of the table. That suits dense orders such as sequence numbers. Where
+values lie far apart, as log positions and times do, ``width=None`` cuts chunks by rows instead:
+the table is dealt into ranges of about equal row counts, and each range is a chunk.
 
 ``dense_number`` gives gap-free positions 0..n-1 in a global order: range partitioning
 sorts the rows into ordered partitions, the partition-local position comes from
@@ -22,7 +22,6 @@ same rows in the same order, also after a lost executor is recomputed.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -32,7 +31,6 @@ from pyspark.sql.window import Window
 from opsframe.session import ensure_checkpoint_dir
 
 DEFAULT_CHUNK_WIDTH = 1 << 16
-MIN_CHUNK_WIDTH = 1024
 
 
 def neighbor_by_key(
@@ -49,18 +47,20 @@ def neighbor_by_key(
 
     ``order`` is an integer column; rows are ordered by it and then by ``tiebreak``. The
     chunk bound of ``width`` rows holds when ``order`` is unique within a key, otherwise
-    ties add to it. Rows without a neighbour get NULLs. ``direction`` is ``"next"`` or
-    ``"prev"``.
+    ties add to it. With ``width=None`` a chunk holds about one shuffle partition's share of all
+    rows, for one stored copy of ``df``. Rows without a neighbour get NULLs. ``direction`` is
+    ``"next"`` or ``"prev"``.
     """
     if direction not in ("next", "prev"):
         raise ValueError("direction must be 'next' or 'prev'")
     keys = list(keys)
-    if width is None:
-        width = chunk_width(df, order)
     fields = list(dict.fromkeys([order, *tiebreak, *carry]))
     chunk = "_nb_chunk"
     shift = F.lead if direction == "next" else F.lag
-    staged = df.withColumn(chunk, F.floor(F.col(order) / F.lit(width)).cast("long"))
+    if width is None:
+        staged = chunks_of_rows(df, order, chunk)
+    else:
+        staged = df.withColumn(chunk, F.floor(F.col(order) / F.lit(width)).cast("long"))
 
     within = Window.partitionBy(*keys, chunk).orderBy(order, *tiebreak)
     local = staged.withColumns({f"_nb_l_{c}": shift(c).over(within) for c in fields})
@@ -87,12 +87,15 @@ def neighbor_by_key(
     return out.drop(chunk, "_nb_link", *[f"_nb_l_{c}" for c in fields])
 
 
-def chunk_width(df: DataFrame, order: str) -> int:
-    """About the square root of the span of ``order`` (one min/max aggregate), at least 1024."""
-    lo, hi = df.agg(F.min(order), F.max(order)).first()
-    if lo is None:
-        return MIN_CHUNK_WIDTH
-    return max(MIN_CHUNK_WIDTH, math.isqrt(int(hi) - int(lo) + 1))
+def chunks_of_rows(df: DataFrame, order: str, out: str) -> DataFrame:
+    """Number ranges of ``order`` that hold about equally many rows; a NULL is in none.
+
+    The numbered rows are checkpointed, so every use of them sees the same ranges.
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    ranges = df.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), order)
+    return ranges.withColumn(out, F.when(F.col(order).isNotNull(), F.spark_partition_id().cast("long"))).checkpoint()
 
 
 def dense_number(

@@ -24,7 +24,7 @@ def chain_gaps(history: DataFrame) -> DataFrame:
     """Missing log ranges ``[gap_from, gap_to)`` of each database's log-backup chain."""
     logs = history.filter(F.col("kind") == "L").select(DB, "backup_id", "first_seq", "last_seq")
     linked = neighbor_by_key(logs, [DB], "first_seq", ["last_seq"], "prev", prefix="_prev_",
-                             tiebreak=["backup_id"])
+                             width=None, tiebreak=["backup_id"])
     return linked.filter(F.col("first_seq") > F.col("_prev_last_seq")).select(
         DB, F.col("_prev_last_seq").alias("gap_from"), F.col("first_seq").alias("gap_to")
     )

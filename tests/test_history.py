@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from opsframe.operators import changes as ch
 from opsframe.operators import versions as vs
-from opsframe.operators.sequence import neighbor_by_key
+from opsframe.operators.sequence import chunks_of_rows, neighbor_by_key
 from opsframe.plans import history as h
 from tests.oracle import assert_matches
 
@@ -149,3 +149,13 @@ def test_neighbor_with_a_hot_key_matches_plain_window(spark):
         want = df.select("k", "s", fn("s").over(w).alias("n_s"), fn("v").over(w).alias("n_v"))
         key = lambda r: (r.k if r.k is not None else -1, r.s)
         assert sorted(got.select("k", "s", "n_s", "n_v").collect(), key=key) == sorted(want.collect(), key=key)
+
+
+def test_chunks_follow_row_counts_where_orders_are_sparse(spark):
+    rows = spark.range(8000).selectExpr("1 AS k", "id * id * 100003 AS s")
+    counts = [r["count"] for r in chunks_of_rows(rows, "s", "chunk").groupBy("chunk").count().collect()]
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert len(counts) <= partitions and max(counts) <= 2 * 8000 / partitions
+    linked = neighbor_by_key(rows, ["k"], "s", [], "prev", width=None)
+    assert linked.where("nb_s IS NULL").count() == 1
+    assert linked.where("sqrt(s / 100003) - sqrt(nb_s / 100003) > 1.5").count() == 0
