@@ -17,6 +17,7 @@ import pyarrow as pa
 from opsframe.llm.words import span_hashes, text_bytes
 
 REMEMBERED = 1_000_000
+AT_ONCE = 2000
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, *range(9, 14), *range(28, 32)]] = True
@@ -92,7 +93,9 @@ class PieceEncoder:
         if not len(new):
             return
         raw = data.tobytes()
-        lists = self.encode([raw[a:b].decode() for a, b in zip(start[new].tolist(), end[new].tolist())])
+        pieces = [raw[a:b].decode() for a, b in zip(start[new].tolist(), end[new].tolist())]
+        # The tokenizer's own results are far larger than the ids taken from them.
+        lists = [ids for k in range(0, len(pieces), AT_ONCE) for ids in self.encode(pieces[k : k + AT_ONCE])]
         length = np.fromiter(map(len, lists), np.int64, len(lists))
         place = len(self.ids) + np.cumsum(length) - length
         self.ids = np.concatenate([self.ids, np.fromiter((i for ids in lists for i in ids), np.uint32, int(length.sum()))])
