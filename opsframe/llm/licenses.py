@@ -1,13 +1,15 @@
 """License notices in texts.
 
-Each template's runs of three words are hashed and winnowed (of any two neighbours the smaller
-hash stays), and an inverted index leads from these fingerprints to templates and places. Where a
-text holds a fingerprint, the template is aligned with the words there in a narrow band, so that
-inserted, missing and changed words are allowed, and the share of its words found is reported.
+An inverted index leads from single words to the templates and places that hold them. It has so
+many words of each template that a text without any of them lacks too much of the template to be
+reported, so no notice is lost. Where a text holds such a word, the template is aligned with the
+words there in a narrow band, so that inserted, missing and changed words are allowed, and the share
+of its words found is reported.
 """
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
@@ -16,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from opsframe.llm.leaks import template
-from opsframe.llm.words import Sequences, slices, split_words
+from opsframe.llm.words import slices, split_words
 
 #: Notices by which works are put under common licenses.
 NOTICES = {
@@ -34,7 +36,8 @@ NOTICES = {
     "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"],
 }
 
-RUN = 3
+#: Words so frequent in any text that templates are looked up by others where they have some.
+COMMON = "a all an and any are as by for in is of or the this to under use with without work".split()
 FOUND = "doc_id long, license string, coverage double, begin_word int, end_word int"
 
 
@@ -68,40 +71,43 @@ def find_licenses(docs: DataFrame, notices: dict[str, list[str]] = NOTICES, min_
     names = [name for name, texts in notices.items() for _ in texts]
     known = split_words(pa.array([t for texts in notices.values() for t in texts], pa.string()))
     codes = template(known).value
-    runs = Sequences(known._replace(hash=codes))
+    parts = [codes[begin:end] for begin, end in zip(known.offsets[:-1], known.offsets[1:])]
+    least = [math.ceil(min_coverage * len(part)) for part in parts]
+    # Long words are rare ones.
+    rarity = np.where(np.isin(codes, split_words(pa.array([" ".join(COMMON)])).hash), 0, known.end - known.start)
     index = defaultdict(list)
-    for number, (begin, end) in enumerate(zip(known.offsets[:-1], known.offsets[1:])):
-        at = np.arange(begin, max(end - RUN, begin) + 1)
-        hashes = runs.hashes(at, np.minimum(at + RUN, end))
-        for k in {k + int(np.argmin(hashes[k : k + 2])) for k in range(max(len(hashes) - 1, 1))}:
-            index[int(hashes[k])].append((number, k))
-    prints = np.array(sorted(index), np.uint64)
+    for number, part in enumerate(parts):
+        rarest = np.argsort(-rarity[known.offsets[number] : known.offsets[number + 1]], kind="stable")
+        for place in rarest[: len(part) - least[number] + 1].tolist():
+            index[int(part[place])].append((number, place))
+    anchors = np.array(sorted(index), np.uint64)
+    members = [frozenset(part.tolist()) for part in parts]
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text):
             words = split_words(batch.column(text))
             values = template(words).value
-            at = np.arange(len(values) - RUN + 1)
-            at = at[at + RUN <= words.offsets[1:][words.row[at]]]
-            hashes = Sequences(words._replace(hash=values)).hashes(at, at + RUN)
-            found = defaultdict(list)
-            for k in np.flatnonzero(np.isin(hashes, prints)).tolist():
-                row = int(words.row[at[k]])
-                for number, place in index[int(hashes[k])]:
-                    found[row].append((number, int(at[k] - words.offsets[row]) - place))
+            found = defaultdict(set)
+            for at in np.flatnonzero(np.isin(values, anchors)).tolist():
+                row = int(words.row[at])
+                for number, place in index[int(values[at])]:
+                    found[row].add((number, at - int(words.offsets[row]) - place))
             rows = []
             for row, candidates in found.items():
                 own, aligned = values[words.offsets[row] : words.offsets[row + 1]], []
-                for number, shift in sorted(set(candidates)):
-                    notice = codes[known.offsets[number] : known.offsets[number + 1]]
-                    count, first, last = band_alignment(notice, own, shift, band)
-                    if count >= min_coverage * len(notice):
+                plain = own.tolist()
+                for number, shift in sorted(candidates):
+                    near = plain[max(shift - band, 0) : max(shift + len(parts[number]) + band, 0)]
+                    if sum(map(members[number].__contains__, near)) < least[number]:
+                        continue
+                    count, first, last = band_alignment(parts[number], own, shift, band)
+                    if count >= least[number]:
                         aligned.append((-count, first, last + 1, number))
                 taken: list[tuple[int, int]] = []
                 for count, first, end, number in sorted(aligned):
                     if all(end <= a or b <= first for a, b in taken):
                         taken.append((first, end))
-                        share = -count / int(known.offsets[number + 1] - known.offsets[number])
+                        share = -count / len(parts[number])
                         rows.append((batch.column(id)[row].as_py(), names[number], share, first, end))
             yield pa.RecordBatch.from_pylist(
                 [dict(zip(("doc_id", "license", "coverage", "begin_word", "end_word"), r)) for r in rows],
