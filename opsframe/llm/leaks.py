@@ -4,6 +4,9 @@ Words become a template: numbers, names (capitalised inside a sentence) and unit
 placeholders, other words lose case and outer punctuation. Windows of template words are looked
 up among those of the benchmark. A hit counts only if the slots are filled consistently, that is,
 two slots hold equal values in the document just where they do in the benchmark item.
+
+Templates of mostly slots say too little to be looked up. So windows are also looked up by their
+plain words in lower case, which finds copies of any text, in any case.
 """
 
 from __future__ import annotations
@@ -44,6 +47,8 @@ def template(words: Words) -> Template:
         start += (start < end - 1) & _OUTER[words.data[start]]
         end -= (end > start + 1) & _OUTER[words.data[end - 1]]
     lower = _LOWER[words.data]
+    # Accented capitals of Latin-1 too; the byte in between is a multiplication sign.
+    lower[1:] += np.uint8(32) * ((lower[:-1] == 0xC3) & (lower[1:] >= 0x80) & (lower[1:] <= 0x9E) & (lower[1:] != 0x97))
     value = span_hashes(lower, start, end)
     digits = np.append(0, np.cumsum(_DIGIT[words.data]))
     number = digits[end] > digits[start]
@@ -59,12 +64,15 @@ def template(words: Words) -> Template:
 
 
 class Index(NamedTuple):
-    """Windows of benchmark items, sorted by hash."""
+    """Windows of benchmark items, sorted by hash: first those of templates, then those of plain words."""
 
     hash: np.ndarray
     size: np.ndarray
     begin: np.ndarray
     item: np.ndarray
+    plain_hash: np.ndarray
+    plain_size: np.ndarray
+    plain_begin: np.ndarray
     value: np.ndarray
     offsets: np.ndarray
     ids: np.ndarray
@@ -79,6 +87,11 @@ def windows(parts: Template, words: Words, size: int, least_literals: int) -> tu
     return Sequences(words._replace(hash=parts.code)).hashes(at, at + size), at
 
 
+def plain_windows(parts: Template, words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and places of all windows by their plain words."""
+    return windows(parts._replace(code=parts.value), words, size, 0)
+
+
 def build_index(ids: np.ndarray, texts: pa.Array, window: int) -> Index:
     """Index the items; one shorter than a window is a window of its own length."""
     words = split_words(texts)
@@ -99,7 +112,14 @@ def build_index(ids: np.ndarray, texts: pa.Array, window: int) -> Index:
             found.append((hashes[own], np.full(own.sum(), size), at[own], words.row[at[own]]))
     hashes, size, at, item = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 3)
     order = np.argsort(hashes, kind="stable")
-    return Index(hashes[order], size[order], at[order], item[order], parts.value, words.offsets, ids)
+    plain = [np.zeros((3, 0), np.uint64)]
+    for own_size in np.unique(np.minimum(lengths[lengths > 0], window)).tolist():
+        own_hashes, own_at = plain_windows(parts, words, own_size)
+        own = np.minimum(lengths[words.row[own_at]], window) == own_size
+        plain.append(np.stack([own_hashes[own], np.full(own.sum(), own_size, np.uint64), own_at[own].astype(np.uint64)]))
+    plain = np.concatenate(plain, axis=1)
+    plain = plain[:, np.argsort(plain[0], kind="stable")]
+    return Index(hashes[order], size[order], at[order], item[order], plain[0], *plain[1:].astype(np.int64), parts.value, words.offsets, ids)
 
 
 def consistent(one: np.ndarray, other: np.ndarray, slot: np.ndarray) -> np.ndarray:
@@ -127,6 +147,17 @@ def search(texts: pa.Array, index: Index) -> Iterator[tuple[int, int, int, int,
             right_slots = consistent(own, theirs, parts.slot[a[:, None] + step])
             same = (own == theirs).all(axis=1)
             hits.append(np.stack([words.row[a], index.item[w], index.begin[w], np.full(len(a), size), same], 1)[right_slots])
+    items = np.repeat(np.arange(len(index.ids)), np.diff(index.offsets))
+    for size in np.unique(index.plain_size).tolist():
+        hashes, at = plain_windows(parts, words, size)
+        left = np.searchsorted(index.plain_hash, hashes)
+        known = np.flatnonzero(index.plain_hash[np.minimum(left, len(index.plain_hash) - 1)] == hashes)
+        # A text that repeats a window holds the same words of the items by it.
+        row, left = np.divmod(np.unique(words.row[at[known]] * len(index.plain_hash) + left[known]), len(index.plain_hash))
+        counts = np.searchsorted(index.plain_hash, index.plain_hash[left], side="right") - left
+        which = np.repeat(left - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        begin = index.plain_begin[which]
+        hits.append(np.stack([np.repeat(row, counts), items[begin], begin, np.full(len(begin), size), np.ones(len(begin), np.int64)], 1))
     hits = np.concatenate(hits) if hits else np.zeros((0, 5), np.int64)
     pairs, which = np.unique(hits[:, :2], axis=0, return_inverse=True)
     for k, (row, item) in enumerate(pairs.tolist()):
@@ -142,8 +173,9 @@ _MATCH = pa.list_(pa.struct([("item_id", pa.int64()), ("found_words", pa.int32()
 def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = 13, text: str = "text", item_id: str = "item_id", item_text: str = "text") -> DataFrame:
     """Add ``benchmark_matches`` to every row: the items of which it holds ``window`` or more words.
 
-    Half the words of a window must be literal. Items under five words and null texts match
-    nothing. The benchmark is sent to the tasks in blocks of about 16 MB; documents are passed
+    Shorter items must be held as a whole. Where numbers, names or units differ, half the words of a
+    window must be literal, and the item must have five words; copies are found of any item, also in
+    another case. Null texts match nothing. The benchmark is sent to the tasks in blocks of about 16 MB; documents are passed
     over once for each block.
     """
     items = benchmark.where(F.col(item_text).isNotNull()).select(F.col(item_id).cast("long").alias("id"), F.col(item_text).alias("text"))
