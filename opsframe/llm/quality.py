@@ -30,7 +30,7 @@ def quality_rules(
     min_words: int = 20,
     repeat_words: int = 8,
     max_repeat_percent: int = 30,
-    max_longest_percent: int = 20,
+    max_longest_percent: int = 13,
 ) -> DataFrame:
     """Measure every row's text and judge it; all rows and columns stay.
 
@@ -40,7 +40,8 @@ def quality_rules(
     the text; ``longest_repeat``, the words of the longest such passage; ``base_failed``, true
     under ``min_words`` words or with more than ``max_repeat_percent`` percent repeated words;
     and ``kept``, false if ``base_failed`` or if the longest passage exceeds
-    ``max_longest_percent`` percent of the text. Input columns of these names are replaced. A
+    ``max_longest_percent`` percent of the text. Two copies of a passage count twice in
+    ``n_repeat_words``, so that limit acts only below half of ``max_repeat_percent``. Input columns of these names are replaced. A
     null or empty text has no words and is not kept.
     """
     added = [field.split()[0] for field in RESULT.split(", ")]
