@@ -7,11 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opsframe.llm import archive, bytepairs, leaks, licenses, lossdiff, passages, quality, shards, similar, tokenfiles
+from opsframe.llm import archive, bytepairs, filteraudit, leaks, licenses, lossdiff, passages, quality, shards, similar, tokenfiles, urls
 from opsframe.session import work_path
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"
+#: Verdict, host and beginning of the path.
+URL_RULES = [("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/")]
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -83,3 +85,14 @@ def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score all documents by their likeness to those labelled good."""
     good = _table(spark, base_dir, "labels").where("quality = 1 and toxic = 0").select("doc_id")
     return lossdiff.score_texts(_table(spark, base_dir, "documents"), good)
+
+
+def filter_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What five text filters remove from the documents of each language, in every order of filters."""
+    return filteraudit.audit_filters(_table(spark, base_dir, "documents"), _table(spark, base_dir, "labels"))
+
+
+def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, by rule or by its words."""
+    pages = _table(spark, base_dir, "pages")
+    return urls.judge_urls(pages, URL_RULES, urls.fit_urls(pages))
