@@ -28,6 +28,8 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
+BATCH_BYTES = 4 << 20
+
 
 def build_session(
     master: str | None = None,
@@ -68,6 +70,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or current
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Hand rows to Python in batches of about ``BATCH_BYTES``.
+
+    Spark's own limits (64 MB, 10,000 rows) suit short rows; with whole texts, each task would hold
+    several copies of such a batch, in the JVM and in its Python worker.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder for one run of one job, below the checkpoint folder."""
     base = ensure_checkpoint_dir(spark)
