@@ -9,8 +9,9 @@ Counts alone cannot tell unrelated texts of one length far enough apart to searc
 in one tree. Trees are therefore built over blocks. Sets of n shingles with a similarity of at
 least t share one of their first n - ceil(t n) + 1 shingles in any fixed order, so the documents
 with one such shingle form a block, and no pair is lost. With n / 50 more first shingles, a pair
-must also meet in that many more blocks, which sets long texts apart. Shingles of passages found in many texts
-come last in the order, which keeps blocks small. Where very many copies of one text share their
+must also meet in that many more blocks, which sets long texts apart. The order follows the shingles'
+frequency in the whole corpus, as far as a table of fixed size can tell: those of passages found in
+many texts come last, which keeps blocks small. Where very many copies of one text share their
 shingles, each is first compared with the smallest id that shares one of its min-hashes; the trees
 then only look for pairs of documents that are not yet connected.
 """
@@ -31,9 +32,8 @@ from opsframe.session import ensure_checkpoint_dir, work_path
 
 GROUPS = 64
 NODE = 32
-COMMON_IN_SLICE = 3
+COUNTERS = 1 << 20
 EXTRA = 50
-MOST_COMMON = 1 << 20
 ID_BUCKETS = 1 << 20
 BLOCK_POINTS = 2000
 
@@ -62,8 +62,15 @@ def least_shared(sizes: np.ndarray, percent: int) -> np.ndarray:
     return -(-sizes * percent // (100 + percent))
 
 
-def tree_pairs(points: np.ndarray, component: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of different components whose counts allow the similarity, by an R-tree joined with itself."""
+def meet(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Whether points of these halves are compared."""
+    return (left == 0) | (left != right)
+
+
+def tree_pairs(points: np.ndarray, component: np.ndarray, half: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of different components whose counts allow the similarity, by an R-tree joined with itself.
+
+    Points of half 1 are compared with those of half 2 only, and points of half 0 with all."""
     sizes = points.sum(axis=1, dtype=np.int64)
     order = np.lexsort((points.argmax(axis=1), sizes))
     levels = [(points[order], sizes[order])]
@@ -92,11 +99,11 @@ def tree_pairs(points: np.ndarray, component: np.ndarray, percent: int) -> tuple
             inside = (left <= right) & (left < below) & (right < below)
             left, right = left[inside], right[inside]
     left, right = order[left], order[right]
-    apart = component[left] != component[right]
+    apart = (component[left] != component[right]) & meet(half[left], half[right])
     return left[apart], right[apart]
 
 
-def block_pairs(points: np.ndarray, component: np.ndarray, block: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+def block_pairs(points: np.ndarray, component: np.ndarray, half: np.ndarray, block: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """``tree_pairs`` of each block of rows, which stand together. Blocks that fit in one node of a
     tree are compared all at once."""
     starts = np.flatnonzero(np.append(True, block[1:] != block[:-1]))
@@ -104,43 +111,58 @@ def block_pairs(points: np.ndarray, component: np.ndarray, block: np.ndarray, pe
     small = np.repeat(ends - starts <= NODE, ends - starts)
     sizes, found = points.sum(axis=1, dtype=np.int64), []
     for step in range(1, min(NODE, len(block))):
-        left = np.flatnonzero(small[:-step] & (block[:-step] == block[step:]) & (component[:-step] != component[step:]))
+        left = np.flatnonzero(small[:-step] & (block[:-step] == block[step:]) & (component[:-step] != component[step:]) & meet(half[:-step], half[step:]))
         shared = np.minimum(points[left], points[left + step]).sum(axis=1, dtype=np.int64)
         left = left[shared >= least_shared(sizes[left] + sizes[left + step], percent)]
         found.append((left, left + step))
     for begin, end in zip(starts[~small[starts]], ends[~small[starts]]):
-        left, right = tree_pairs(points[begin:end], component[begin:end], percent)
+        left, right = tree_pairs(points[begin:end], component[begin:end], half[begin:end], percent)
         found.append((begin + left, begin + right))
     return tuple(np.concatenate(x) for x in zip(*found)) if found else (starts[:0], starts[:0])
 
 
-def _features(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Each document's number of shingles, digest of the set, first shingles and group counts."""
+def _crowding(docs: DataFrame, size: int) -> np.ndarray:
+    """How full each of ``COUNTERS`` counters is of the corpus' shingles, in eighths of the mean (63 at most)."""
+    chunk = COUNTERS // 64
+
+    def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COUNTERS, np.int64)
+        for batch in slices(batches, "text"):
+            counts += np.bincount(_counter(shingles(batch.column("text"), size)[0]), minlength=COUNTERS)
+        yield pa.RecordBatch.from_arrays([pa.array(range(64)), pa.array([own.tobytes() for own in counts.reshape(64, chunk)])], ["part", "counts"])
 
-    def common(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", 2 << 20):
-            found, counts = np.unique(shingles(batch.column("text"), size)[0], return_counts=True)
-            often = counts >= COMMON_IN_SLICE
-            yield pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(counts[often])], ["shingle", "n"])
+    def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, counts in zip(batch.column("part").to_pylist(), batch.column("counts")):
+                sums[part] = sums.get(part, 0) + np.frombuffer(counts.as_buffer(), np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int64()), pa.array([own.tobytes() for own in sums.values()], pa.binary())], ["part", "counts"])
 
-    counted = docs.select("text").mapInArrow(common, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    often = counted.orderBy(F.desc("n"), "shingle").limit(MOST_COMMON).select("shingle").toArrow()
-    often = docs.sparkSession.sparkContext.broadcast(np.sort(often["shingle"].to_numpy().view(np.uint64)))
+    schema = "part long, counts binary"
+    table = docs.select("text").mapInArrow(tally, schema).repartition("part").mapInArrow(add, schema).toArrow().sort_by("part")
+    counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.int64) if table.num_rows else np.zeros(COUNTERS, np.int64)
+    return np.minimum(8 * counts / max(counts.mean(), 1e-9), 63).astype(np.uint8)
+
+
+def _counter(hashes: np.ndarray) -> np.ndarray:
+    return (mixed(hashes) % np.uint64(COUNTERS)).astype(np.int64)
+
+
+def _features(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Each document's number of shingles, digest of the set, first shingles and group counts."""
+    crowding = docs.sparkSession.sparkContext.broadcast(_crowding(docs, size))
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             hashes, row = shingles(batch.column("text"), size)
-            late = np.zeros(len(hashes), bool)
-            if len(often.value):
-                late = often.value[np.minimum(np.searchsorted(often.value, hashes), len(often.value) - 1)] == hashes
-            hashes, row = distinct(hashes >> np.uint64(1) | late.astype(np.uint64) << np.uint64(63), row)
+            hashes, row = distinct(hashes >> np.uint64(6) | crowding.value[_counter(hashes)].astype(np.uint64) << np.uint64(58), row)
             counts = np.bincount(row, minlength=batch.num_rows)
             starts = np.cumsum(counts) - counts
             first = np.where(counts > 0, np.minimum(counts - -(-counts * percent // 100) + 1 + counts // EXTRA, counts), 0)
             keys = hashes[np.arange(len(row)) - starts[row] < first[row]] >> np.uint64(16)
             points = np.bincount(row * GROUPS + (mixed(hashes) % np.uint64(GROUPS)).astype(np.int64), minlength=batch.num_rows * GROUPS)
             # Min-hashes under three orders, in which common shingles do not come last.
-            plain = hashes << np.uint64(1)
+            plain = hashes << np.uint64(6)
             least = np.zeros((batch.num_rows, 3), np.uint64)
             if len(row):
                 orders = (plain, mixed(plain), mixed(plain ^ np.uint64(0x2545F4914F6CDD1D)))
@@ -218,17 +240,18 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id: str =
     keyed = filled.select("id", "keys").join(labelled, "id").select("id", "component", F.explode("keys").alias("key"))
     blocks = keyed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("id").alias("n"))
     blocks = blocks.where("low < high").select("key", F.ceil(F.col("n") / BLOCK_POINTS).alias("parts"))
-    # A large block is cut into parts, and each two parts meet in a tree of their own.
+    # A large block is cut into parts. Each part has a tree of its own, and each two parts meet in another.
     part = F.pmod(F.xxhash64("id"), "parts")
     tiles = keyed.join(blocks, "key").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     tile = F.xxhash64("key", F.least(part, "other"), F.greatest(part, "other"))
-    points = tiles.select("id", "component", tile.alias("tile")).join(filled.select("id", "point"), "id")
+    half = F.when(part == F.col("other"), 0).when(part < F.col("other"), 1).otherwise(2)
+    points = tiles.select("id", "component", half.alias("half"), tile.alias("tile")).join(filled.select("id", "point"), "id")
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_keys(batches, "tile"):
-            ids, component, key = (table[name].to_numpy() for name in ("id", "component", "tile"))
+            ids, component, half, key = (table[name].to_numpy() for name in ("id", "component", "half", "tile"))
             counts = np.frombuffer(b"".join(table["point"].to_pylist()), "<u4").reshape(-1, GROUPS)
-            left, right = block_pairs(counts, component, key, percent)
+            left, right = block_pairs(counts, component, half, key, percent)
             one, other = ids[left], ids[right]
             sizes = counts.sum(axis=1, dtype=np.int64)
             meetings = 1 + np.minimum(sizes[left], sizes[right]) // EXTRA
