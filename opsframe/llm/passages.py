@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from opsframe.llm.aside import named, put_back, set_aside
 from opsframe.llm.sorted_runs import whole_keys
 from opsframe.llm.words import Sequences, Words, covered, mixed, slices, split_words, sums_by_row, window_starts
 from opsframe.session import ensure_checkpoint_dir
@@ -148,11 +149,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, id: str = "doc_i
     document of smaller id, with ``n_words`` (before) and ``n_removed``.
 
     The other words keep their spacing. Windows are judged on the texts as given. Rows without an
-    id and null texts stay as they are; all other columns stay.
+    id and null texts stay as they are. All other columns stay, but for those named like the two results.
     """
-    others = [c for c in docs.columns if c not in (id, text, "n_words", "n_removed")]
     # The version tells rows apart that share an id but not the text.
-    rows = docs.select(F.col(id).cast("long").alias("id"), F.hash(text).alias("version"), F.col(text).alias("text"), F.struct(F.lit(0).alias("_"), *others).alias("rest"))
+    rows = set_aside(docs, id, text).select(named(id).cast("long").alias("id"), F.hash(named(text)).alias("version"), named(text).alias("text"), "rest")
     passages = repeated_passages(rows.select("id", "version", "text"), window)
     spans = passages.groupBy("id", "version").agg(F.collect_list(F.struct("begin", "windows")).alias("runs"))
     joined = rows.join(spans, ["id", "version"], "left").select("id", "text", "rest", "runs")
@@ -178,5 +178,6 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, id: str = "doc_i
 
     kinds = dict(joined.dtypes)
     done = joined.mapInArrow(cut, f"id long, text string, rest {kinds['rest']}, n_words long, n_removed long")
-    own = {id: F.col("id"), text: F.col("text")}
-    return done.select(*[own.get(c, F.col(f"rest.`{c}`")).alias(c) for c in docs.columns if c not in ("n_words", "n_removed")], "n_words", "n_removed")
+    done = done.select(F.col("id").alias(id), F.col("text").alias(text), "rest", F.col("n_words").alias("words"), F.col("n_removed").alias("removed"))
+    own = [column for column, name in zip(put_back(docs.columns, id, text), docs.columns) if name not in ("n_words", "n_removed")]
+    return done.select(*own, F.col("words").alias("n_words"), F.col("removed").alias("n_removed"))

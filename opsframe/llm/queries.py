@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsframe.llm import archive, bytepairs, filteraudit, leaks, licenses, lossdiff, passages, quality, shards, similar, tokenfiles, urls
-from opsframe.session import work_path
+from opsframe.session import bound_batches, work_path
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -26,6 +26,7 @@ def _tokenizer(name: str) -> str:
 
 def token_file(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write all documents to a token file and report what it holds of each."""
+    bound_batches(spark)
     path = work_path(spark, "tokens")
     tokenfiles.write_token_file(_table(spark, base_dir, "documents"), _tokenizer(TOKENIZER_FILE), path)
     return tokenfiles.read_documents(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
@@ -66,6 +67,7 @@ def passage_removal(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Group all documents that share at least 80 percent of their five-word shingles."""
+    bound_batches(spark)
     return similar.near_duplicates(_table(spark, base_dir, "documents"), 5, 80)
 
 
