@@ -87,6 +87,47 @@ def neighbor_by_key(
     return out.drop(chunk, "_nb_link", *[f"_nb_l_{c}" for c in fields])
 
 
+#: How two running values of a kind are joined; each ignores NULLs.
+_RUNNING = {
+    "max": (F.max, F.greatest),
+    "min": (F.min, F.least),
+    "sum": (F.sum, lambda a, b: F.when(a.isNull(), b).when(b.isNull(), a).otherwise(a + b)),
+}
+
+
+def running_by_key(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    running: dict[str, tuple[str, Column]],
+    tiebreak: Sequence[str] = (),
+    include_own: bool = True,
+) -> DataFrame:
+    """Add running values over the rows of a key, in the order of ``order`` and ``tiebreak``.
+
+    ``running`` gives each new column's kind (``max``, ``min`` or ``sum``) and its input. Rows are
+    dealt into ranges of about equal size as for ``neighbor_by_key``; each range starts with what the
+    earlier ranges of the key add up to, so no task holds a whole key. A row's own value counts
+    unless ``include_own`` is false. Rows without a value in ``order`` stand before all others.
+    """
+    keys, chunk = list(keys), "_run_chunk"
+    staged = chunks_of_rows(df.withColumns({f"_run_{name}": value for name, (_, value) in running.items()}), order, chunk)
+    staged = staged.withColumn(chunk, F.coalesce(chunk, F.lit(-1)))
+    totals = staged.groupBy(*keys, chunk).agg(*[_RUNNING[kind][0](f"_run_{name}").alias(f"_all_{name}") for name, (kind, _) in running.items()])
+    earlier = Window.partitionBy(*keys).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
+    starts = totals.select(
+        *[F.col(k).alias(f"_run_k{i}") for i, k in enumerate(keys)], F.col(chunk).alias("_run_kc"),
+        *[_RUNNING[kind][0](f"_all_{name}").over(earlier).alias(f"_from_{name}") for name, (kind, _) in running.items()],
+    )
+    same = F.col(chunk) == F.col("_run_kc")
+    for i, k in enumerate(keys):
+        same = same & F.col(k).eqNullSafe(F.col(f"_run_k{i}"))
+    within = Window.partitionBy(*keys, chunk).orderBy(order, *tiebreak).rowsBetween(Window.unboundedPreceding, 0 if include_own else -1)
+    local = staged.withColumns({f"_here_{name}": _RUNNING[kind][0](f"_run_{name}").over(within) for name, (kind, _) in running.items()})
+    joined = local.join(starts, same, "left")
+    return joined.select(*df.columns, *[_RUNNING[kind][1](F.col(f"_from_{name}"), F.col(f"_here_{name}")).alias(name) for name, (kind, _) in running.items()])
+
+
 def chunks_of_rows(df: DataFrame, order: str, out: str) -> DataFrame:
     """Number ranges of ``order`` that hold about equally many rows; a NULL is in none.
 

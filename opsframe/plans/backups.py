@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from opsframe.functions.dates import ts
-from opsframe.operators.sequence import neighbor_by_key
+from opsframe.operators.sequence import neighbor_by_key, running_by_key
 from opsframe.sources.tables import read_table
 
 DB = "database_name"
@@ -85,6 +85,52 @@ def restore_plan(history: DataFrame, target: str) -> DataFrame:
     return head.unionByName(mid).unionByName(tail).withColumn("step", F.col("step").cast("int"))
 
 
+def usable_backups(history: DataFrame) -> DataFrame:
+    """Finished backups that a restore can use: ``database_name, backup_id, finished_at``.
+
+    Fulls always are, differentials with a full that is not copy-only to build on, and log backups
+    that follow a usable full or differential without a gap in the log.
+    """
+    done = history.filter(F.col("finished_at").isNotNull())
+    fulls = done.filter(F.col("kind") == "D")
+    bases = fulls.filter(~F.col("is_copy_only")).select(DB, F.col("first_seq").alias("base_seq")).distinct()
+    images = fulls.unionByName(done.filter(F.col("kind") == "I").join(bases, [DB, "base_seq"], "left_semi"))
+
+    # Log ranges that overlap or touch form one stretch; it begins where all earlier ranges have ended.
+    logs = done.filter(F.col("kind") == "L").select(DB, "backup_id", "finished_at", "first_seq", "last_seq")
+    ended = running_by_key(logs, [DB], "first_seq", {"_ended": ("max", F.col("last_seq"))}, ["last_seq", "backup_id"], include_own=False)
+    begins = F.when(F.col("_ended").isNull() | (F.col("first_seq") > F.col("_ended")), F.col("first_seq"))
+    stretches = running_by_key(ended, [DB], "first_seq", {"_stretch": ("max", begins)}, ["last_seq", "backup_id"])
+
+    # The last image at or before a log's end must lie on the log's own stretch.
+    both = stretches.withColumn("_is_log", F.lit(1)).unionByName(
+        images.select(DB, "backup_id", "finished_at", "first_seq", "last_seq", F.lit(0).alias("_is_log")), allowMissingColumns=True)
+    image_end = F.when(F.col("_is_log") == 0, F.col("last_seq"))
+    placed = running_by_key(both, [DB], "last_seq", {"_image": ("max", image_end)}, ["_is_log", "backup_id"])
+    return placed.filter((F.col("_is_log") == 0) | (F.col("_image") >= F.col("_stretch"))).select(DB, "backup_id", "finished_at")
+
+
+def exposure(history: DataFrame, rpo_minutes: float) -> DataFrame:
+    """Per database, the longest time between two usable backups and how many exceed the objective."""
+    linked = neighbor_by_key(usable_backups(history), [DB], "finished_at", [], "prev", prefix="_prev_", width=None, tiebreak=["backup_id"])
+    minutes = F.timestamp_diff("MICROSECOND", "_prev_finished_at", "finished_at") / F.lit(60_000_000.0)
+    spans = linked.withColumn("_minutes", minutes)
+    # The smallest struct is the longest span and, on ties, the earliest.
+    worst = F.min(F.when(F.col("_minutes").isNotNull(), F.struct((-F.col("_minutes")).alias("m"), "_prev_finished_at", "finished_at")))
+    return spans.groupBy(DB).agg(
+        F.count(F.lit(1)).alias("usable_backups"), worst.alias("_worst"), F.count_if(F.col("_minutes") > rpo_minutes).alias("breaches"),
+    ).select(
+        DB, "usable_backups", F.abs("_worst.m").alias("worst_minutes"), F.col("_worst._prev_finished_at").alias("worst_from"),
+        F.col("_worst.finished_at").alias("worst_until"), "breaches",
+    )
+
+
+def recovery_point_exposure(spark: SparkSession, base_dir: str, rpo_minutes: float = 30) -> DataFrame:
+    """The longest time whose work a failure could have lost, for each database, and how often
+    backups missed the recovery point objective."""
+    return exposure(read_table(spark, base_dir, "backup_history"), rpo_minutes)
+
+
 def log_chain_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     """Missing log ranges in each database's chain of log backups."""
     return chain_gaps(read_table(spark, base_dir, "backup_history"))
@@ -167,3 +213,38 @@ SELECT f.database_name,
        f.backup_id, 'L', ok.complete
 FROM flagged f JOIN base b USING (database_name) JOIN ok USING (database_name) WHERE f.broken = 0
 """
+
+RECOVERY_POINT_EXPOSURE_SQL = """
+WITH done AS (SELECT * FROM backup_history WHERE finished_at IS NOT NULL),
+images AS (
+  SELECT * FROM done WHERE kind = 'D'
+  UNION ALL
+  SELECT * FROM done i WHERE kind = 'I' AND EXISTS (
+    SELECT 1 FROM done f WHERE f.kind = 'D' AND NOT f.is_copy_only AND f.database_name = i.database_name AND f.first_seq = i.base_seq)
+),
+ended AS (
+  SELECT *, max(last_seq) OVER (PARTITION BY database_name ORDER BY first_seq, last_seq, backup_id
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS ended
+  FROM done WHERE kind = 'L'
+),
+stretches AS (
+  SELECT *, max(CASE WHEN ended IS NULL OR first_seq > ended THEN first_seq END)
+            OVER (PARTITION BY database_name ORDER BY first_seq, last_seq, backup_id) AS stretch
+  FROM ended
+),
+usable AS (
+  SELECT database_name, backup_id, finished_at FROM images
+  UNION ALL
+  SELECT database_name, backup_id, finished_at FROM stretches l WHERE EXISTS (
+    SELECT 1 FROM images i WHERE i.database_name = l.database_name AND i.last_seq BETWEEN l.stretch AND l.last_seq)
+),
+spans AS (
+  SELECT database_name, lag(finished_at) OVER (PARTITION BY database_name ORDER BY finished_at, backup_id) AS start, finished_at
+  FROM usable
+),
+timed AS (SELECT *, date_diff('microsecond', start, finished_at) / 60000000.0::DOUBLE AS minutes FROM spans),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY database_name ORDER BY minutes DESC NULLS LAST, start) AS place FROM timed)
+SELECT database_name, count(*) AS usable_backups, max(minutes) AS worst_minutes, max(start) FILTER (place = 1) AS worst_from,
+       max(CASE WHEN start IS NOT NULL THEN finished_at END) FILTER (place = 1) AS worst_until, count(*) FILTER (minutes > 30) AS breaches
+FROM ranked GROUP BY 1
+"""
