@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -23,6 +23,37 @@ def bucket_checksums(df: DataFrame, key: str, buckets: int = 64) -> DataFrame:
     )
 
 
+def row_text(columns: Sequence[str]) -> Column:
+    """The values of a row as one text, which only a row of equal values has: each value's length
+    stands before it, and NULL has none."""
+    plain = [F.col(c).cast("string") for c in columns]
+    return F.concat(*[F.coalesce(F.concat(F.length(value), F.lit(":"), value), F.lit("-")) for value in plain])
+
+
+def set_digest(columns: Sequence[str]) -> Column:
+    """Aggregate: a digest of all rows of a group that ignores their order but not their number.
+
+    Each row's SHA-256 is cut into four numbers. Their sums are exact, so repeated rows count, and
+    partial sums keep a large group from gathering in one task.
+    """
+    row = F.sha2(row_text(columns), 256)
+    part = lambda k: F.conv(F.substring(row, 16 * k + 1, 16), 16, 10).cast("decimal(20,0)")
+    return F.sha2(F.concat_ws(",", F.count(F.lit(1)), *[F.sum(part(k)).cast("string") for k in range(4)]), 256)
+
+
+def compare_all_buckets(source: DataFrame, copy: DataFrame, key: str, buckets: int = 1000) -> DataFrame:
+    """Row counts and digests of both sides for every bucket of an integer key, and whether they are the ``same``."""
+    sides = [
+        rows.groupBy(F.pmod(key, F.lit(buckets)).cast("long").alias("bucket")).agg(
+            F.count(F.lit(1)).alias(f"{side}_rows"), set_digest(source.columns).alias(f"{side}_checksum"))
+        for side, rows in (("source", source), ("copy", copy))
+    ]
+    return sides[0].join(sides[1], "bucket", "full_outer").select(
+        "bucket", *[F.coalesce(f"{side}_rows", F.lit(0)).alias(f"{side}_rows") for side in ("source", "copy")], "source_checksum", "copy_checksum",
+        F.col("source_checksum").eqNullSafe(F.col("copy_checksum")).alias("same"),
+    )
+
+
 def compare_buckets(source: DataFrame, copy: DataFrame, key: str, buckets: int = 64) -> DataFrame:
     """Buckets whose counts or checksums differ between source and copy."""
     a = bucket_checksums(source, key, buckets).withColumnsRenamed({"rows": "source_rows", "checksum": "source_sum"})

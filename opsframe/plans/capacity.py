@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opsframe.session import ensure_checkpoint_dir
 from opsframe.sources.tables import read_table
 
 # Fragmentation thresholds (percent): reorganize up to REBUILD_ABOVE, rebuild above it;
@@ -115,6 +116,29 @@ def blocked_sessions(requests: DataFrame, databases: DataFrame) -> DataFrame:
     )
 
 
+def chain_heads(requests: DataFrame) -> DataFrame:
+    """``request_id, blocked_by, head_id, steps``: the request that each blocked one waits for in the end.
+
+    ``requests``: ``request_id, blocked_by`` (NULL if not blocked). Each round joins what is known of a
+    request with what is known of the one it has reached, which doubles the steps, so a chain of a
+    million requests takes twenty rounds. Requests that wait for each other in a circle have no head.
+    """
+    ensure_checkpoint_dir(requests.sparkSession)
+    blocked = requests.filter(F.col("blocked_by").isNotNull()).select("request_id", "blocked_by").checkpoint()
+    reached = blocked.withColumns({"head_id": F.col("blocked_by"), "steps": F.lit(1).cast("long")})
+    for _ in range(blocked.count().bit_length() + 1):
+        further = reached.select(F.col("request_id").alias("head_id"), F.col("head_id").alias("_next"), F.col("steps").alias("_more"))
+        joined = reached.join(further, "head_id", "left").select(
+            "request_id", "blocked_by", F.coalesce("_next", "head_id").alias("head_id"),
+            (F.col("steps") + F.coalesce("_more", F.lit(0))).alias("steps"), F.col("_next").isNotNull().alias("_moved"),
+        ).checkpoint()
+        reached = joined.drop("_moved")
+        if joined.filter("_moved").isEmpty():
+            return reached
+    in_circle = F.col("_moved")
+    return joined.select("request_id", "blocked_by", *[F.when(~in_circle, F.col(c)).alias(c) for c in ("head_id", "steps")])
+
+
 def replica_lag(status: DataFrame) -> DataFrame:
     """Per replica, from its latest status sample: sent minus replayed position and time lag.
 

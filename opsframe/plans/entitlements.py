@@ -1,9 +1,9 @@
 """Entitlements from audited security statements: effective permissions and orphaned users.
 
 The audit log records every GRANT, DENY and REVOKE statement and every CREATE USER ... FOR
-LOGIN statement. Parsing them with regular expressions gives the permission entries and the
-user-to-login mapping; the events themselves show which database principals (users and
-roles) each login acts as.
+LOGIN statement; those that failed changed nothing. Parsing the others with regular
+expressions gives the permission entries and the user-to-login mapping; the events themselves
+show which database principals (users and roles) each login acts as.
 
 Rules: the latest statement per (database, grantee, permission, securable) decides that
 entry, and a REVOKE removes only that entry. A login holds an entry granted to itself or to
@@ -13,7 +13,7 @@ wins over any GRANT.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsframe.sources.tables import read_table
@@ -22,30 +22,71 @@ from opsframe.sources.tables import read_table
 PERMISSION_ACTIONS = ("G", "D", "R")
 LOGON_ACTION = "LGIS"
 
-VERB = r"^\s*(GRANT|DENY|REVOKE)\b"
-PERMISSIONS = r"^\s*\w+\s+(.+?)\s+ON\b"
-SECURABLE_SCHEMA = r"\bON\s+(?:SCHEMA::)?\[([^\]]+)\]"
-SECURABLE_OBJECT = r"\bON\s+\[[^\]]+\]\.\[([^\]]+)\]"
-GRANTEE = r"\b(?:TO|FROM)\s+\[([^\]]+)\]"
+# A name in brackets (in which ]] stands for ]) or without.
+NAME = r"(?:\[(?:[^\]]|\]\])*\]|[^\s\[\],;]+)"
+#: Permissions, securable and principals of a permission statement.
+STATEMENT = (
+    rf"(?is)^\s*(?:GRANT|DENY|REVOKE)\s+(.+?)\s+ON\s+(.+?)\s+(?:TO|FROM)\s+({NAME}(?:\s*,\s*{NAME})*)"
+    r"(?:\s+WITH\s+GRANT\s+OPTION)?\s*;?\s*$"
+)
 USER_FOR_LOGIN = r"CREATE\s+USER\s+\[([^\]]+)\]\s+FOR\s+LOGIN\s+\[([^\]]+)\]"
 
 
+def names_in(text: Column) -> Column:
+    """All names in a list or a dotted path, without their brackets."""
+    bare = lambda name: F.when(name.startswith("["), F.replace(name.substr(F.lit(2), F.length(name) - 2), F.lit("]]"), F.lit("]"))).otherwise(name)
+    return F.transform(F.regexp_extract_all(text, F.lit(rf"({NAME.replace(',;', ',;.')})"), 1), bare)
+
+
+def permission_name(text: Column) -> Column:
+    """A permission's name in upper case, with single blanks."""
+    return F.upper(F.trim(F.regexp_replace(text, r"\s+", " ")))
+
+
+def permission_statements(events: DataFrame) -> DataFrame:
+    """Succeeded GRANT, DENY and REVOKE events, one row for each permission and principal they name:
+    ``permission`` in upper case, ``principal``, ``securable`` as written, and all columns of the event.
+    Statements of another form are left out."""
+    own = events.filter(F.col("succeeded") & F.rtrim("action_id").isin(*PERMISSION_ACTIONS) & F.col("statement").rlike(STATEMENT))
+    part = lambda number: F.regexp_extract("statement", STATEMENT, number)
+    permissions = F.transform(F.split(part(1), ","), permission_name)
+    principals = F.transform(F.regexp_extract_all(part(3), F.lit(f"({NAME})"), 1), lambda name: names_in(name)[0])
+    return own.withColumn("permission", F.explode(permissions)).withColumn("principal", F.explode(principals)).withColumn("securable", part(2))
+
+
 def permission_entries(events: DataFrame) -> DataFrame:
     """Current permission entries: ``database_name, grantee, permission, schema_name,
     object_name (NULL for a schema entry), state ('GRANT' or 'DENY')``."""
-    stmts = events.filter(F.rtrim("action_id").isin(*PERMISSION_ACTIONS) & F.col("statement").isNotNull())
-    parsed = stmts.select(
-        "database_name", "event_time", "sequence_number",
-        F.upper(F.regexp_extract("statement", VERB, 1)).alias("verb"),
-        F.explode(F.split(F.upper(F.regexp_extract("statement", PERMISSIONS, 1)), r"\s*,\s*")).alias("permission"),
-        F.regexp_extract("statement", SECURABLE_SCHEMA, 1).alias("schema_name"),
-        F.nullif(F.regexp_extract("statement", SECURABLE_OBJECT, 1), F.lit("")).alias("object_name"),
-        F.regexp_extract("statement", GRANTEE, 1).alias("grantee"),
-    ).filter((F.col("verb") != "") & (F.col("grantee") != ""))
+    path = names_in(F.regexp_replace("securable", r"(?i)^\s*(SCHEMA|OBJECT)\s*::\s*", ""))
+    on_schema = F.col("securable").rlike(r"(?i)^\s*SCHEMA\s*::") | (F.size("path") == 1)
+    parsed = permission_statements(events).withColumn("path", path).select(
+        "database_name", "event_time", "sequence_number", F.rtrim("action_id").alias("verb"), "permission",
+        # The last two names of a path are those of the schema and the object.
+        F.when(on_schema, F.element_at("path", -1)).otherwise(F.element_at("path", -2)).alias("schema_name"),
+        F.when(~on_schema, F.element_at("path", -1)).alias("object_name"),
+        F.col("principal").alias("grantee"),
+    )
     key = ["database_name", "grantee", "permission", "schema_name", "object_name"]
-    latest = parsed.groupBy(*key).agg(
-        F.max_by("verb", F.struct("event_time", "sequence_number")).alias("state"))
-    return latest.filter(F.col("state") != "REVOKE")
+    latest = parsed.groupBy(*key).agg(F.max_by("verb", F.struct("event_time", "sequence_number")).alias("verb"))
+    state = F.when(F.col("verb") == "G", "GRANT").otherwise("DENY")
+    return latest.filter(F.col("verb") != "R").select(*key, state.alias("state"))
+
+
+def never_used(events: DataFrame, actions: DataFrame) -> DataFrame:
+    """Latest grants of object permissions that nothing has taken back or used since.
+
+    Grants, revocations, denials and uses all become events of one permission, object and principal,
+    so a single aggregate tells whether anything follows the latest grant.
+    """
+    place = ["database_name", "schema_name", "object_name"]
+    named = events.filter("succeeded").dropna(subset=place)
+    stated = permission_statements(named).select(*place, "permission", F.col("principal").alias("principal_name"), "event_time", (F.rtrim("action_id") == "G").alias("granted"))
+    kinds = actions.select(F.rtrim("action_id").alias("action"), permission_name(F.col("name")).alias("permission")).distinct()
+    used = named.filter(F.col("database_principal_name").isNotNull()).withColumn("action", F.rtrim("action_id")).join(kinds, "action").select(
+        *place, "permission", F.col("database_principal_name").alias("principal_name"), "event_time", F.lit(False).alias("granted"))
+    latest = stated.unionByName(used).groupBy(*place, "permission", "principal_name").agg(
+        F.max(F.when(F.col("granted"), F.col("event_time"))).alias("granted_at"), F.max(F.when(~F.col("granted"), F.col("event_time"))).alias("other_at"))
+    return latest.filter(F.col("granted_at").isNotNull() & (F.col("other_at").isNull() | (F.col("other_at") < F.col("granted_at")))).drop("other_at")
 
 
 def principal_membership(events: DataFrame) -> DataFrame:
@@ -80,7 +121,7 @@ def effective(events: DataFrame) -> DataFrame:
 def orphans(events: DataFrame) -> DataFrame:
     """Users mapped to a login that no longer logs on, relinked to a login of the same
     name (ignoring case) where one exists."""
-    users = events.filter(F.col("statement").rlike(USER_FOR_LOGIN)).select(
+    users = events.filter(F.col("succeeded") & F.col("statement").rlike(USER_FOR_LOGIN)).select(
         "database_name",
         F.regexp_extract("statement", USER_FOR_LOGIN, 1).alias("user_name"),
         F.regexp_extract("statement", USER_FOR_LOGIN, 2).alias("login_name"),
@@ -99,6 +140,11 @@ def effective_permissions(spark: SparkSession, base_dir: str) -> DataFrame:
     return effective(read_table(spark, base_dir, "audit_log"))
 
 
+def unused_grants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Object permissions that were granted but never used since, to cut accounts back to what they need."""
+    return never_used(read_table(spark, base_dir, "audit_log"), read_table(spark, base_dir, "audit_actions"))
+
+
 def orphan_users(spark: SparkSession, base_dir: str) -> DataFrame:
     """Database users whose login no longer logs on, relinked by name where possible."""
     return orphans(read_table(spark, base_dir, "audit_log"))

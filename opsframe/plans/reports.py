@@ -206,6 +206,28 @@ def report_runs_by_report(spark: SparkSession, base_dir: str, exclude=SERVICE_AC
     return runs_by_report(_runs(spark, base_dir), _catalog(spark, base_dir), exclude)
 
 
+def latest_runs(catalog: DataFrame, runs: DataFrame, k: int) -> DataFrame:
+    """Every report with its ``k`` latest runs, numbered by ``recency``; one row with recency 0 if it never ran.
+
+    The runs are a lateral subquery of each report, which Spark turns into a ranked join that keeps
+    ``k`` rows of a report in each task before any are shuffled.
+    """
+    reports = catalog.filter(F.col("type").isin(*REPORT_TYPES)).select("item_id", "path")
+    seconds = (F.timestamp_diff("MICROSECOND", "time_start", "time_end") / F.lit(1_000_000.0)).alias("seconds")
+    single = runs.select("log_entry_id", "report_id", "time_start", "status", "user_name", seconds).distinct()
+    latest = [F.desc("time_start"), F.desc("log_entry_id")]
+    own = single.filter(F.col("report_id") == F.col("item_id").outer()).orderBy(*latest).limit(k).select(
+        "log_entry_id", "time_start", "status", "user_name", "seconds")
+    recency = F.row_number().over(Window.partitionBy("item_id").orderBy(*latest))
+    found = reports.lateralJoin(own, how="left").withColumn("recency", F.when(F.col("log_entry_id").isNull(), 0).otherwise(recency))
+    return found.select("item_id", "path", "recency", "log_entry_id", "time_start", "status", "user_name", "seconds")
+
+
+def latest_report_runs(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
+    """The latest runs of every report with their outcome; reports that never ran have one row."""
+    return latest_runs(read_table(spark, base_dir, "report_catalog"), read_table(spark, base_dir, "report_runs"), k)
+
+
 def report_last_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """Latest start time of each report that has run, by report name."""
     return last_run(_runs(spark, base_dir), _catalog(spark, base_dir))
@@ -328,3 +350,12 @@ SELECT item_id, name, creation_date, modified_date, execution_time,
 FROM report_catalog
 WHERE type NOT IN (1, 5) AND path NOT IN ('/Data Sources', ' ') AND name <> 'Reports Catalog'
 """
+
+LATEST_REPORT_RUNS_SQL = """
+WITH runs AS (SELECT DISTINCT ON (log_entry_id) * FROM report_runs),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY report_id ORDER BY time_start DESC, log_entry_id DESC) AS place FROM runs)
+SELECT c.item_id, c.path, CAST(coalesce(r.place, 0) AS INTEGER) AS recency, r.log_entry_id, r.time_start, r.status, r.user_name,
+       date_diff('microsecond', r.time_start, r.time_end) / 1000000.0::DOUBLE AS seconds
+FROM report_catalog c LEFT JOIN ranked r ON r.report_id = c.item_id AND r.place <= 5
+WHERE c.type IN (2, 4)
+"""

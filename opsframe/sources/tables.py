@@ -9,6 +9,7 @@ self-describing footer (CSV, JSON log files, streams).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MONEY = T.DecimalType(19, 4)
@@ -106,6 +107,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "backup_history": BACKUP_HISTORY,
 }
 
+#: The change feed over a change of columns: ``cars_owned`` was dropped, ``age`` added.
+ROW_CHANGES_EVOLVED = T.StructType([*ROW_CHANGES.fields, T.StructField("age", N)])
+
 # Payload columns of the customer change feed, in table order.
 CUSTOMER_PAYLOAD = [
     "first_name", "last_name", "email", "birth_date", "children_at_home", "cars_owned",
@@ -124,3 +128,13 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(base_dir, name))
+
+
+def read_across_schemas(spark: SparkSession, paths: list[str], schema: T.StructType) -> DataFrame:
+    """Parquet files written before and after changes of a table's columns, as one table.
+
+    Columns are matched by name, and those that a file lacks are NULL for its rows. ``schema`` holds
+    the columns of all layouts, so it also holds where the files have only some of them.
+    """
+    rows = spark.read.option("mergeSchema", True).parquet(*paths)
+    return rows.select(*[(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema])
