@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from opsframe.functions.dates import us_day_text
+from opsframe.operators.sequence import running_by_key
 from opsframe.sources.tables import read_table
 
 # Execution-source codes of the run log and their names.
@@ -29,6 +30,7 @@ SUCCESS = "rsSuccess"
 
 
 def distinct_runs(runs: DataFrame) -> DataFrame:
+    """Each run once. Copies are equal, so filters belong before this shuffle."""
     return runs.dropDuplicates(["log_entry_id"])
 
 
@@ -52,12 +54,12 @@ def count(alias: str = "run_count") -> Column:
 
 
 def runs_by_day(runs: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
-    days = exclude_users(distinct_runs(runs), exclude).groupBy(F.to_date("time_start").alias("run_date"))
+    days = distinct_runs(exclude_users(runs, exclude)).groupBy(F.to_date("time_start").alias("run_date"))
     return days.agg(count()).select(us_day_text(F.col("run_date")).alias("run_day"), "run_date", "run_count").orderBy("run_date")
 
 
 def runs_by_hour(runs: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
-    hours = exclude_users(distinct_runs(runs), exclude).groupBy(F.hour("time_start").alias("hour"))
+    hours = distinct_runs(exclude_users(runs, exclude)).groupBy(F.hour("time_start").alias("hour"))
     return hours.agg(count()).orderBy("hour")
 
 
@@ -68,7 +70,7 @@ def runs_by_user_report(runs: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def runs_by_report(runs: DataFrame, catalog: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
-    per_id = exclude_users(distinct_runs(runs), exclude).groupBy("report_id").agg(count("n"))
+    per_id = distinct_runs(exclude_users(runs, exclude)).groupBy("report_id").agg(count("n"))
     joined = per_id.join(catalog_names(catalog), "report_id")
     return joined.groupBy("name").agg(F.sum("n").alias("run_count")).orderBy(F.desc("run_count"), "name")
 
@@ -83,14 +85,12 @@ def last_run(runs: DataFrame, catalog: DataFrame) -> DataFrame:
 def run_detail(
     runs: DataFrame, catalog: DataFrame, user: str | None = None, path_pattern: str | None = None
 ) -> DataFrame:
-    chosen = distinct_runs(runs)
-    if user is not None:
-        chosen = chosen.filter(user_key() == F.lit(user.lower()))
+    chosen = runs if user is None else runs.filter(user_key() == F.lit(user.lower()))
     items = catalog.select(F.col("item_id").alias("report_id"), "name", "path")
     if path_pattern is not None:
         items = items.filter(F.lower(F.col("path")).like(path_pattern.lower()))
     return (
-        chosen.join(items, "report_id")
+        distinct_runs(chosen.join(items, "report_id"))
         .select("log_entry_id", "user_name", "name", "time_start", "time_end", "parameters", "source")
         .orderBy(F.desc("time_start"), "log_entry_id")
     )
@@ -206,6 +206,36 @@ def report_runs_by_report(spark: SparkSession, base_dir: str, exclude=SERVICE_AC
     return runs_by_report(_runs(spark, base_dir), _catalog(spark, base_dir), exclude)
 
 
+def concurrency(runs: DataFrame) -> DataFrame:
+    """Per server instance and hour in which a run started: ``runs_started``, the most runs at one
+    moment (``peak_runs``) and the first such moment (``peak_at``).
+
+    Starts and ends are added up for each moment first. The number of running runs is then a running
+    sum that carries over ranges of time, so long runs from earlier hours count and no task holds a
+    whole instance.
+    """
+    done = runs.filter(F.col("time_end") > F.col("time_start")).select("log_entry_id", "instance_name", "time_start", "time_end").distinct()
+    edges = done.select("instance_name", F.explode(F.array(
+        F.struct(F.col("time_start").alias("at"), F.lit(1).alias("change"), F.lit(1).alias("started")),
+        F.struct(F.col("time_end").alias("at"), F.lit(-1).alias("change"), F.lit(0).alias("started")))).alias("edge"))
+    moments = edges.groupBy("instance_name", F.col("edge.at").alias("at")).agg(F.sum("edge.change").alias("change"), F.sum("edge.started").alias("started"))
+    counted = running_by_key(moments, ["instance_name"], "at", {"running": ("sum", F.col("change"))})
+    # What runs when an hour begins is what ran after the last change before it.
+    hour = F.date_trunc("HOUR", "at").cast("timestamp_ntz")
+    hours = counted.groupBy("instance_name", hour.alias("hour_start")).agg(
+        F.sum("started").alias("runs_started"), F.min(F.struct((-F.col("running")).alias("runs"), "at")).alias("peak"),
+        F.min_by(F.struct("at", (F.col("running") - F.col("change")).alias("before")), "at").alias("first"))
+    # The hour's first moment has no change of its own unless it is the first one.
+    begins = F.when(F.col("first.at") > F.col("hour_start"), F.struct((-F.col("first.before")).alias("runs"), F.col("hour_start").alias("at")))
+    return hours.filter("runs_started > 0").withColumn("top", F.least(begins, "peak")).select(
+        "instance_name", "hour_start", "runs_started", (-F.col("top.runs")).alias("peak_runs"), F.col("top.at").alias("peak_at"))
+
+
+def report_concurrency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Most report runs at the same moment, per report server instance and hour, to size the servers."""
+    return concurrency(read_table(spark, base_dir, "report_runs"))
+
+
 def latest_runs(catalog: DataFrame, runs: DataFrame, k: int) -> DataFrame:
     """Every report with its ``k`` latest runs, numbered by ``recency``; one row with recency 0 if it never ran.
 
@@ -359,3 +389,20 @@ SELECT c.item_id, c.path, CAST(coalesce(r.place, 0) AS INTEGER) AS recency, r.lo
 FROM report_catalog c LEFT JOIN ranked r ON r.report_id = c.item_id AND r.place <= 5
 WHERE c.type IN (2, 4)
 """
+
+REPORT_CONCURRENCY_SQL = """
+WITH runs AS (SELECT DISTINCT log_entry_id, instance_name, time_start, time_end FROM report_runs WHERE time_end > time_start),
+hours AS (SELECT instance_name, date_trunc('hour', time_start) AS hour_start, count(*) AS runs_started FROM runs GROUP BY 1, 2),
+moments AS (
+  SELECT instance_name, hour_start, hour_start AS moment FROM hours
+  UNION
+  SELECT instance_name, date_trunc('hour', time_start), time_start FROM runs
+),
+counted AS (
+  SELECT m.instance_name, m.hour_start, m.moment, count(r.log_entry_id) AS running
+  FROM moments m LEFT JOIN runs r ON r.instance_name = m.instance_name AND r.time_start <= m.moment AND r.time_end > m.moment GROUP BY 1, 2, 3
+),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY instance_name, hour_start ORDER BY running DESC, moment) AS place FROM counted)
+SELECT h.instance_name, CAST(h.hour_start AS TIMESTAMP) AS hour_start, h.runs_started, r.running AS peak_runs, r.moment AS peak_at
+FROM hours h JOIN ranked r ON r.instance_name = h.instance_name AND r.hour_start = h.hour_start AND r.place = 1
+"""

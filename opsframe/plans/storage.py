@@ -9,7 +9,6 @@ for the date itself.
 
 from __future__ import annotations
 
-import math
 import os
 import uuid
 from collections.abc import Sequence
@@ -20,6 +19,7 @@ from pyspark.sql import functions as F
 
 from opsframe.functions.dates import ts
 from opsframe.operators import ranges as rg
+from opsframe.operators.snapshots import set_digest
 from opsframe.session import work_path
 from opsframe.sources import sinks
 from opsframe.sources.tables import read_table
@@ -203,8 +203,10 @@ def query_tiers(
         return hot.sparkSession.createDataFrame([], "tier string, row_count bigint")
     parts = []
     for name, df in tiers:
-        if lo is not None and hi is not None:
-            df = df.filter(F.col(col).between(ts(lo), ts(hi)))
+        if lo is not None:
+            df = df.filter(F.col(col) >= ts(lo))
+        if hi is not None:
+            df = df.filter(F.col(col) <= ts(hi))
         parts.append(df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("tier"), "row_count"))
     out = parts[0]
     for p in parts[1:]:
@@ -229,11 +231,13 @@ def file_key_ranges(stored: DataFrame, key: str) -> DataFrame:
 
 
 def compact(df: DataFrame, path: str, rows_per_file: int, codec: str) -> DataFrame:
-    """Rewrite into files of at most ``rows_per_file`` rows with ``codec``, at a new location."""
-    total = df.count()
-    files = max(1, math.ceil(total / rows_per_file))
+    """Rewrite into few files with ``codec``, at a new location.
+
+    Adaptive execution sizes the tasks by bytes; a task's output is only split into several files
+    where it has more than ``rows_per_file`` rows.
+    """
     (
-        df.repartition(files).write.mode("errorifexists")
+        df.hint("rebalance").write.mode("errorifexists")
         .option("maxRecordsPerFile", rows_per_file).option("compression", codec).parquet(path)
     )
     return df.sparkSession.read.parquet(path)
@@ -293,9 +297,15 @@ def global_totals(lineitem: DataFrame) -> DataFrame:
     )
 
 
-def fact_layouts(lineitem: DataFrame, folder: str) -> dict[str, DataFrame]:
-    """The fact table as stored, as a copy clustered on ship date, and cached in memory."""
-    clustered = cluster_copy(lineitem, ["l_shipdate"], os.path.join(folder, "clustered"))
+def fact_layouts(lineitem: DataFrame, folder: str, clustered_path: str | None = None) -> dict[str, DataFrame]:
+    """The fact table as stored, as a copy clustered on ship date, and cached in memory.
+
+    ``clustered_path`` is where a copy already stands; without it, one is written below ``folder``.
+    """
+    if clustered_path is None:
+        clustered = cluster_copy(lineitem, ["l_shipdate"], os.path.join(folder, "clustered"))
+    else:
+        clustered = lineitem.sparkSession.read.parquet(clustered_path)
     cached = lineitem.persist(StorageLevel.MEMORY_AND_DISK)
     return {"plain": lineitem, "clustered": clustered, "cached": cached}
 
@@ -401,7 +411,7 @@ def layout_cluster(
 
 
 def layout_compact(
-    spark: SparkSession, base_dir: str, rows_per_file: int = 1000, codec: str = "zstd"
+    spark: SparkSession, base_dir: str, rows_per_file: int = 10_000_000, codec: str = "zstd"
 ) -> DataFrame:
     """The audit log rewritten into fewer, larger files with ``codec``."""
     return compact(read_table(spark, base_dir, "audit_log"), work_path(spark, "compacted"), rows_per_file, codec)
@@ -414,23 +424,25 @@ def profile_column(
     return profile(read_table(spark, base_dir, "report_runs"), column, buckets)
 
 
-def fact_date_range(spark: SparkSession, base_dir: str, lo: str = "1996-01-01", hi: str = "1996-03-31") -> DataFrame:
+def fact_date_range(
+    spark: SparkSession, base_dir: str, lo: str = "1996-01-01", hi: str = "1996-03-31", clustered_path: str | None = None
+) -> DataFrame:
     """Order numbers of fact lines shipped in ``[lo, hi]``, from the copy clustered by ship date.
 
-    The plain and the cached table must give as many lines.
+    The plain and the cached table must give the same lines, which digests of all of them tell.
     """
-    layouts = fact_layouts(read_table(spark, base_dir, "lineitem"), work_path(spark, "facts"))
+    layouts = fact_layouts(read_table(spark, base_dir, "lineitem"), work_path(spark, "facts"), clustered_path)
     found = {name: date_range_lines(df, lo, hi) for name, df in layouts.items()}
-    counts = {name: df.count() for name, df in found.items()}
+    digests = {name: df.agg(set_digest(df.columns)).first()[0] for name, df in found.items()}
     layouts["cached"].unpersist()
-    if len(set(counts.values())) > 1:
-        raise ValueError(f"layouts differ: {counts}")
+    if len(set(digests.values())) > 1:
+        raise ValueError(f"layouts differ: {digests}")
     return found["clustered"]
 
 
-def fact_global_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+def fact_global_totals(spark: SparkSession, base_dir: str, clustered_path: str | None = None) -> DataFrame:
     """Ungrouped totals over the whole fact table, which must agree on all of its layouts."""
-    layouts = fact_layouts(read_table(spark, base_dir, "lineitem"), work_path(spark, "facts"))
+    layouts = fact_layouts(read_table(spark, base_dir, "lineitem"), work_path(spark, "facts"), clustered_path)
     totals = {name: global_totals(df).first() for name, df in layouts.items()}
     layouts["cached"].unpersist()
     if len(set(totals.values())) > 1:

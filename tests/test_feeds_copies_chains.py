@@ -94,3 +94,8 @@ def test_latest_runs(spark, sf001, odd):
     assert_matches(reports.latest_report_runs(spark, odd), odd, reports.LATEST_REPORT_RUNS_SQL)
     plan = job._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan and "Cartesian" not in plan and "NestedLoop" not in plan
+
+
+def test_concurrent_runs(spark, sf001, odd):
+    assert assert_matches(reports.report_concurrency(spark, sf001), sf001, reports.REPORT_CONCURRENCY_SQL) > 0
+    assert_matches(reports.report_concurrency(spark, odd), odd, reports.REPORT_CONCURRENCY_SQL)

@@ -173,3 +173,29 @@ def test_switch_out_refuses_existing_targets(spark, scratch):
 def test_profile_counts_close_large_numbers_apart(spark):
     rows = spark.createDataFrame([(2**53,), (2**53 + 1,)], "v long")
     assert st.profile(rows, "v", 2).first().distinct_values == 2
+
+
+def test_each_bound_of_a_tier_query_counts(spark):
+    # Invented orders around the cutoff.
+    hot, cold = (spark.sql(f"SELECT timestamp_ntz'{day}' AS order_date FROM range(1) UNION ALL SELECT timestamp_ntz'{later}'") for day, later in (
+        ("2024-07-01", "2024-09-01"), ("2024-01-01", "2024-05-01")))
+    count = lambda lo, hi: {r.tier: r.row_count for r in st.query_tiers(hot, cold, "all", "order_date", "2024-07-01", lo, hi).collect()}
+    assert count("2024-08-01", None) == {"hot": 1, "all": 1}
+    assert count("2024-04-01", None) == {"hot": 2, "cold": 1, "all": 3}
+    assert count(None, "2024-07-15") == {"hot": 1, "cold": 2, "all": 3}
+
+
+def test_compaction_makes_fewer_files(spark, sf001, scratch):
+    spark.read.parquet(f"{sf001}/audit_log.parquet").repartition(12).write.parquet(f"{scratch}/many")
+    many = spark.read.parquet(f"{scratch}/many")
+    few = st.compact(many, f"{scratch}/few", 10_000_000, "zstd")
+    assert len(few.inputFiles()) < len(many.inputFiles()) and few.count() == many.count()
+
+
+def test_changed_rows_in_a_clustered_copy_are_noticed(spark, sf0001, scratch):
+    lines = spark.read.parquet(f"{sf0001}/lineitem.parquet")
+    lines.withColumn("l_orderkey", F.col("l_orderkey") + 1).write.parquet(f"{scratch}/stale")
+    lines.write.parquet(f"{scratch}/good")
+    assert st.fact_date_range(spark, sf0001, clustered_path=f"{scratch}/good").count() > 0
+    with pytest.raises(ValueError, match="layouts differ"):
+        st.fact_date_range(spark, sf0001, clustered_path=f"{scratch}/stale")
