@@ -50,7 +50,7 @@ def permission_statements(events: DataFrame) -> DataFrame:
     own = events.filter(F.col("succeeded") & F.rtrim("action_id").isin(*PERMISSION_ACTIONS) & F.col("statement").rlike(STATEMENT))
     part = lambda number: F.regexp_extract("statement", STATEMENT, number)
     permissions = F.transform(F.split(part(1), ","), permission_name)
-    principals = F.transform(F.regexp_extract_all(part(3), F.lit(f"({NAME})"), 1), lambda name: names_in(name)[0])
+    principals = F.transform(F.regexp_extract_all(part(3), F.lit(f"({NAME})"), 1), lambda name: F.get(names_in(name), F.lit(0)))
     return own.withColumn("permission", F.explode(permissions)).withColumn("principal", F.explode(principals)).withColumn("securable", part(2))
 
 
@@ -61,9 +61,10 @@ def permission_entries(events: DataFrame) -> DataFrame:
     on_schema = F.col("securable").rlike(r"(?i)^\s*SCHEMA\s*::") | (F.size("path") == 1)
     parsed = permission_statements(events).withColumn("path", path).select(
         "database_name", "event_time", "sequence_number", F.rtrim("action_id").alias("verb"), "permission",
-        # The last two names of a path are those of the schema and the object.
-        F.when(on_schema, F.element_at("path", -1)).otherwise(F.element_at("path", -2)).alias("schema_name"),
-        F.when(~on_schema, F.element_at("path", -1)).alias("object_name"),
+        # The last two names of a path are those of the schema and the object. Spark may look at them
+        # before it has left out other statements, which have none.
+        F.when(on_schema, F.try_element_at("path", F.lit(-1))).otherwise(F.try_element_at("path", F.lit(-2))).alias("schema_name"),
+        F.when(~on_schema, F.try_element_at("path", F.lit(-1))).alias("object_name"),
         F.col("principal").alias("grantee"),
     )
     key = ["database_name", "grantee", "permission", "schema_name", "object_name"]

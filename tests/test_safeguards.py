@@ -99,7 +99,7 @@ def events(spark, rows):
     data = [(i, a, login, s, o, text) for i, (a, login, s, o, text) in enumerate(rows)]
     df = spark.createDataFrame(data, "sequence_number int, action_id string, server_principal_name string, schema_name string, object_name string, statement string")
     return df.selectExpr(
-        "timestamp_ntz '2024-01-01' event_time", "sequence_number", "action_id", "server_principal_name",
+        "timestamp_ntz '2024-01-01' event_time", "true succeeded", "sequence_number", "action_id", "server_principal_name",
         "cast(null as string) database_principal_name", "'db' database_name", "schema_name", "object_name", "statement")
 
 
