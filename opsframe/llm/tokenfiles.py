@@ -9,6 +9,8 @@ Spark writes the blocks, so a lost executor costs only the tasks that ran there.
 
 from __future__ import annotations
 
+import ctypes
+import os
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -26,6 +28,9 @@ BLOCK = (
     "part int, first_token long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, "
     "levels array<struct<chunks:binary, more:binary, ranks:binary>>"
 )
+#: A block is one row of about a megabyte. Parquet's own limits suit short rows: it would hold 100 such
+#: rows before it first looks at their size, and Spark reads a row group's rows at once.
+ROW_GROUPS = {"parquet.block.size": str(8 << 20), "parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "8"}
 _LEVELS = pa.list_(pa.struct([("chunks", pa.binary()), ("more", pa.binary()), ("ranks", pa.binary())]))
 
 
@@ -69,10 +74,24 @@ def token_at(levels: list[dict[str, bytes]], place: int) -> int:
     raise ValueError("the last level must not go on")
 
 
+def _free_arrays_at_once() -> None:
+    """Let glibc give arrays of over 16 MB back to the system when they are freed.
+
+    It would otherwise keep ever larger ones, and a worker that lives for many tasks grows by half.
+    """
+    libc = ctypes.CDLL(None)
+    if hasattr(libc, "mallopt"):
+        mmap_threshold = -3
+        libc.mallopt(mmap_threshold, 16 << 20)
+
+
 def json_encoder(definition: str) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
     """Encoder for a tokenizer defined in JSON, without special tokens; their names are plain text."""
+    # Spark runs a task on each core already; the library's own threads would only add memory.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
+    _free_arrays_at_once()
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
     return PieceEncoder(lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
@@ -108,7 +127,7 @@ def write_token_file(docs: DataFrame, tokenizer_path: str, target: str, end_id:
             before += len(ids)
 
     ordered = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text")).repartitionByRange("id").sortWithinPartitions("id")
-    ordered.select("id", "text", F.spark_partition_id().alias("part")).mapInArrow(blocks, BLOCK).write.parquet(target)
+    ordered.select("id", "text", F.spark_partition_id().alias("part")).mapInArrow(blocks, BLOCK).write.options(**ROW_GROUPS).parquet(target)
 
 
 def read_token_file(spark: SparkSession, path: str) -> DataFrame:
