@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsframe.plans.audit import AuditRules, select_events
+from opsframe.plans.sessions import FAILED_LOGON, LOGON, failed_logon_bursts
 from opsframe.sources.tables import AUDIT_LOG
 
 # Text form of audit timestamps in JSON audit files (microseconds kept).
@@ -58,3 +59,21 @@ def ingest_audit_files(
     )
     query.awaitTermination()
     return spark.read.parquet(table).select(*AUDIT_LOG.fieldNames(), F.col("event_date").cast("date"))
+
+
+def watch_failed_logons(
+    spark: SparkSession, landing: str, output: str, checkpoint: str, gap_minutes: int = 60,
+    file_format: str = "json", files_per_batch: int | None = None,
+) -> DataFrame:
+    """Keep the logons of newly arrived audit files and return all bursts of failed ones so far.
+
+    Only logons are stored, so late files may still lengthen or join bursts of any age.
+    """
+    events = audit_file_stream(spark, landing, file_format, files_per_batch)
+    query = (
+        events.filter(F.rtrim("action_id").isin(LOGON, FAILED_LOGON)).writeStream.format("parquet")
+        .option("path", output).option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+    return failed_logon_bursts(spark.read.schema(AUDIT_LOG).parquet(output), gap_minutes)
