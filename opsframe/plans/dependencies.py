@@ -23,7 +23,8 @@ def reachable(edges: DataFrame) -> DataFrame:
     """All pairs of ``dependent`` and ``object`` with the fewest ``steps`` between them.
 
     Each round adds one step to the pairs found in the last one and keeps the new pairs, so
-    circles end by themselves.
+    circles end by themselves. The joins are merges, so that no round gathers pairs in the driver to
+    send them to all tasks.
     """
     ensure_checkpoint_dir(edges.sparkSession)
     edges = edges.checkpoint()
@@ -32,9 +33,9 @@ def reachable(edges: DataFrame) -> DataFrame:
     while not latest.isEmpty():
         steps += 1
         longer = latest.select(F.col("dependent").alias("through"), "object").join(
-            edges.select("dependent", F.col("object").alias("through")), "through")
+            edges.select("dependent", F.col("object").alias("through")).hint("merge"), "through")
         pairs = longer.select("dependent", "object").distinct()
-        latest = pairs.join(found, ["dependent", "object"], "left_anti").withColumn("steps", F.lit(steps)).checkpoint()
+        latest = pairs.join(found.hint("merge"), ["dependent", "object"], "left_anti").withColumn("steps", F.lit(steps)).checkpoint()
         found = found.unionByName(latest)
     return found
 

@@ -128,6 +128,27 @@ def test_ownership_chains_stop_at_other_owners_and_databases(spark):
     assert {(r.table_object_name, r.steps) for r in found} == {("t", 2), ("t3", 1)}
 
 
+@pytest.fixture()
+def no_broadcasts(spark):
+    """Joins fail here if they gather a table in the driver to send it to all tasks."""
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")
+    yield
+    spark.conf.unset("spark.sql.maxBroadcastTableSize")
+
+
+def code_references(spark):
+    """A circle of 5 views, the first of which refers to a table, all of one owner."""
+    links = [(f"v{k}", f"v{(k + 1) % 5}", "VIEW") for k in range(5)] + [("v0", "t", "TABLE")]
+    place = [f"'{value}' {side}{name}" for side in ("", "referenced_") for name, value in (("database_name", "db"), ("schema_name", "s"), ("owner_name", "dbo"))]
+    return spark.createDataFrame(links, "object_name string, referenced_object_name string, referenced_type string").selectExpr(
+        "*", *place, "false database_chaining", "false referenced_database_chaining")
+
+
+def test_change_impact_gathers_no_pairs_in_the_driver(spark, no_broadcasts):
+    found = {(r.object_name, r.dependent_object_name): r.steps for r in dependencies.change_impact(code_references(spark)).collect()}
+    assert found == {(f"v{a}", f"v{b}"): (a - b - 1) % 5 + 1 for a in range(5) for b in range(5)} | {("t", f"v{b}"): -b % 5 + 1 for b in range(5)}
+
+
 def test_reports_equal_their_reference(spark, sf001):
     for job, sql in (
         (dependencies.object_change_impact, dependencies.OBJECT_CHANGE_IMPACT_SQL),
