@@ -57,10 +57,10 @@ def tables_through_code(deps: DataFrame, permissions: DataFrame) -> DataFrame:
                           & (same_place | (F.col("database_chaining") & F.col("referenced_database_chaining"))))
     tables = deps.filter(F.col("referenced_type") == "TABLE").select(
         F.struct(*[F.col(f"referenced_{n}").alias(n) for n in NAMES]).alias("object")).distinct()
-    paths = reachable(references(chained)).join(tables, "object", "left_semi")
+    paths = reachable(references(chained)).join(tables.hint("merge"), "object", "left_semi")
     entry = F.struct(*[F.col(n) for n in NAMES])
     allowed = permissions.filter("allowed and permission in ('SELECT', 'EXECUTE')").select("login", entry.alias("dependent")).distinct()
-    return paths.join(allowed, "dependent").select(
+    return paths.join(allowed.hint("merge"), "dependent").select(
         "login", *[F.col(f"dependent.{n}").alias(n) for n in NAMES], *[F.col(f"object.{n}").alias(f"table_{n}") for n in NAMES], "steps")
 
 

@@ -149,6 +149,12 @@ def test_change_impact_gathers_no_pairs_in_the_driver(spark, no_broadcasts):
     assert found == {(f"v{a}", f"v{b}"): (a - b - 1) % 5 + 1 for a in range(5) for b in range(5)} | {("t", f"v{b}"): -b % 5 + 1 for b in range(5)}
 
 
+def test_tables_through_code_gather_no_pairs_in_the_driver(spark, no_broadcasts):
+    allowed = spark.createDataFrame([("ann", "db", "s", "v3", "SELECT", True)], "login string, database_name string, schema_name string, object_name string, permission string, allowed boolean")
+    found = dependencies.tables_through_code(code_references(spark), allowed).collect()
+    assert [(r.login, r.object_name, r.table_object_name, r.steps) for r in found] == [("ann", "v3", "t", 3)]
+
+
 def test_reports_equal_their_reference(spark, sf001):
     for job, sql in (
         (dependencies.object_change_impact, dependencies.OBJECT_CHANGE_IMPACT_SQL),
