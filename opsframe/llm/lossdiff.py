@@ -36,6 +36,8 @@ SLICE = 2 << 20
 HELD_WORDS = 1 << 20
 ADDED = 0.1
 NO_ID = -(1 << 63)
+#: So many ids of target documents are sent to all tasks at most; more are joined in a shuffle.
+SENT_IDS = 1 << 21
 
 
 def grams(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -93,7 +95,15 @@ def _frequent_codes(docs: DataFrame) -> np.ndarray:
     return np.unique(np.append(most.view(np.uint64), np.uint64(0)))
 
 
-def _count_frequent(docs: DataFrame, frequent: Broadcast, target_ids: Broadcast) -> np.ndarray:
+def _marked(docs: DataFrame, target: DataFrame) -> DataFrame:
+    """``docs`` with the column ``target``, which says whether the first column of ``target`` has their id."""
+    chosen = target.select(F.col(target.columns[0]).cast("long").alias("id")).where("id is not null").distinct().withColumn("chosen", F.lit(True))
+    if chosen.count() <= SENT_IDS:
+        chosen = F.broadcast(chosen)
+    return docs.join(chosen, "id", "left").select("id", "text", F.col("chosen").isNotNull().alias("target"))
+
+
+def _count_frequent(docs: DataFrame, frequent: Broadcast) -> np.ndarray:
     """Exact counts of the frequent codes in target documents and in all; last, those of all tokens."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,7 +111,7 @@ def _count_frequent(docs: DataFrame, frequent: Broadcast, target_ids: Broadcast)
         counts = np.zeros((2, size + 1), np.int64)
         for batch in slices(batches, "text"):
             codes, row = grams(split_words(batch.column("text")))
-            target = np.isin(batch.column("id").to_numpy(), target_ids.value)[row]
+            target = batch.column("target").to_numpy(zero_copy_only=False)[row]
             place, known = _places(frequent.value, codes)
             for sums, chosen in zip(counts, (target, np.ones(len(row), bool))):
                 sums[:size] += np.bincount(place[known & chosen], minlength=size)
@@ -117,21 +127,20 @@ def _count_frequent(docs: DataFrame, frequent: Broadcast, target_ids: Broadcast)
     return counts
 
 
-def score_texts(docs: DataFrame, target: DataFrame, max_target: int = 100_000, pair_weight: float = 0.5, id: str = "doc_id", text: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, target: DataFrame, pair_weight: float = 0.5, id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id``, ``n_words``, ``target_loss``, ``background_loss`` and ``score`` of each document.
 
-    The target model counts documents whose ids are in the first column of ``target``: all of them,
-    or ``max_target`` chosen by hash if there are more. The background model counts all documents. Texts without words have null losses. Rows that share an
-    id are scored as one document, and so are rows without an id.
+    The target model counts all documents whose ids are in the first column of ``target``, the
+    background model all documents. Texts without words have null losses. Rows that share an id are
+    scored as one document, and so are rows without an id.
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
-    chosen = target.select(F.col(target.columns[0]).cast("long").alias("id")).where("id is not null").distinct()
-    target_ids = spark.sparkContext.broadcast(chosen.orderBy(F.xxhash64("id"), "id").limit(max_target).toArrow()["id"].to_numpy())
     rows = docs.select(F.coalesce(F.col(id).cast("long"), F.lit(NO_ID)).alias("id"), F.col(text).alias("text"))
     codes, vocabulary = _frequent_codes(rows), _count_vocabulary(rows)
     frequent = spark.sparkContext.broadcast(codes)
-    counts = _count_frequent(rows, frequent, target_ids)
+    marked = _marked(rows, target)
+    counts = _count_frequent(marked, frequent)
     totals = counts[:, -1].tolist()
     known_terms = spark.sparkContext.broadcast(np.stack([terms(codes, c[:-1], c[-1], vocabulary, pair_weight) for c in counts]))
 
@@ -145,11 +154,11 @@ def score_texts(docs: DataFrame, target: DataFrame, max_target: int = 100_000, p
             sizes = np.diff(words.offsets)
             own = np.stack([*sums, sizes, sizes + 1], 1)
             rare, at = codes[~known], np.append(row[~known], np.arange(batch.num_rows))
-            ids = batch.column("id").to_numpy()
+            ids, target = (batch.column(name).to_numpy(zero_copy_only=False) for name in ("id", "target"))
             code = np.append(rare, mixed(ids.view(np.uint64)))
             lists = pa.ListArray.from_arrays(pa.array(np.append(np.zeros(len(rare)), np.arange(len(ids) + 1) * 4), pa.int32()), pa.array(own.ravel()))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(code.view(np.int64)), pa.array(ids[at]), pa.array(np.isin(ids, target_ids.value)[at]), lists],
+                [pa.array(code.view(np.int64)), pa.array(ids[at]), pa.array(target[at]), lists],
                 ["code", "id", "target", "sums"],
             )
 
@@ -169,7 +178,7 @@ def score_texts(docs: DataFrame, target: DataFrame, max_target: int = 100_000, p
             found, number = np.unique(ids, return_inverse=True)
             yield pa.RecordBatch.from_arrays([pa.array(found), *[pa.array(np.bincount(number, v, len(found))) for v in values.T]], ["id", "t", "b", "words", "tokens"])
 
-    dealt = rows.mapInArrow(add_frequent, "code long, id long, target boolean, sums array<double>").repartition("code").sortWithinPartitions("code")
+    dealt = marked.mapInArrow(add_frequent, "code long, id long, target boolean, sums array<double>").repartition("code").sortWithinPartitions("code")
     added = dealt.mapInArrow(add_rare, "id long, t double, b double, words double, tokens double")
     sums = added.groupBy("id").agg(*[F.sum(c).alias(c) for c in ("t", "b", "words", "tokens")])
     # Sums of real numbers depend on their order in the last digits, which are rounded away.

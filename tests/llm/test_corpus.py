@@ -286,6 +286,20 @@ def test_scores_tell_held_out_texts_apart(spark):
     assert max(found[i] for i in range(150, 300, 3)) < min(found[i] for i in range(151, 300, 3))
 
 
+def test_every_target_document_counts(spark):
+    """Each text has a word of its own, which a model without that text would not know."""
+    docs = spark.range(100_200).selectExpr("id as doc_id", "concat('w', id) as text")
+    found = lossdiff.score_texts(docs, docs.select("doc_id"))
+    assert (found.count(), found.where("score = 0").count()) == (100_200, 100_200)
+
+
+def test_losses_are_the_same_when_no_target_ids_are_sent(spark, docs, monkeypatch):
+    target = docs.where("doc_id % 2 = 0").select("doc_id")
+    sent = lossdiff.score_texts(docs, target).collect()
+    monkeypatch.setattr(lossdiff, "SENT_IDS", 0)
+    assert sorted(lossdiff.score_texts(docs, target).collect(), key=lambda r: r.doc_id) == sorted(sent, key=lambda r: r.doc_id)
+
+
 def test_losses_equal_a_plain_count(spark, texts, monkeypatch):
     """Few words are frequent here, so most are counted after the shuffle."""
     monkeypatch.setattr(lossdiff, "FREQUENT", 20)
