@@ -11,7 +11,11 @@ least t share one of their first n - ceil(t n) + 1 shingles in any fixed order,
 with one such shingle form a block, and no pair is lost. With n / 50 more first shingles, a pair
 must also meet in that many more blocks, which sets long texts apart. The order follows the shingles'
 frequency in the whole corpus, as far as a table of fixed size can tell: those of passages found in
-many texts come last, which keeps blocks small. Where very many copies of one text share their
+many texts come last, which keeps blocks small. The texts of a block often share a long passage and yet are
+not similar enough; 64 counts cannot tell these apart, so the pairs a tree finds are also checked by the
+sketches of their sets. A sketch has a bit for each of 1024 finer groups, which says whether the set has
+an odd number of shingles there. Each bit in which two sketches differ stands for at least one shingle
+that only one of the sets has, so this loses no pair either. Where very many copies of one text share their
 shingles, each is first compared with the smallest id that shares one of its min-hashes; the trees
 then only look for pairs of documents that are not yet connected.
 """
@@ -31,6 +35,7 @@ from opsframe.llm.words import Sequences, mixed, slices, split_words
 from opsframe.session import ensure_checkpoint_dir, work_path
 
 GROUPS = 64
+SKETCH_BITS = 1024
 NODE = 32
 COUNTERS = 1 << 20
 EXTRA = 50
@@ -121,6 +126,24 @@ def block_pairs(points: np.ndarray, component: np.ndarray, half: np.ndarray, blo
     return tuple(np.concatenate(x) for x in zip(*found)) if found else (starts[:0], starts[:0])
 
 
+def sketches(hashes: np.ndarray, row: np.ndarray, rows: int) -> np.ndarray:
+    """For each row, whether the number of its shingles in each of ``SKETCH_BITS`` groups is odd."""
+    bits = mixed(hashes) >> np.uint64(32)
+    odd = np.zeros(rows * SKETCH_BITS // 64, np.uint64)
+    place = row * (SKETCH_BITS // 64) + (bits // np.uint64(64) % np.uint64(SKETCH_BITS // 64)).astype(np.int64)
+    np.bitwise_xor.at(odd, place, np.uint64(1) << bits % np.uint64(64))
+    return odd.reshape(rows, -1)
+
+
+def sketches_allow(sketch: np.ndarray, sizes: np.ndarray, left: np.ndarray, right: np.ndarray, percent: int) -> np.ndarray:
+    """Which pairs of sets of these sizes can have the similarity, given the bits in which they differ."""
+    differ = np.zeros(len(left), np.int64)
+    for k in range(0, len(left), 65536):
+        differ[k : k + 65536] = np.bitwise_count(sketch[left[k : k + 65536]] ^ sketch[right[k : k + 65536]]).sum(axis=1)
+    both = sizes[left] + sizes[right]
+    return both - differ >= 2 * least_shared(both, percent)
+
+
 def _crowding(docs: DataFrame, size: int) -> np.ndarray:
     """How full each of ``COUNTERS`` counters is of the corpus' shingles, in eighths of the mean (63 at most)."""
     chunk = COUNTERS // 64
@@ -149,7 +172,7 @@ def _counter(hashes: np.ndarray) -> np.ndarray:
 
 
 def _features(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Each document's number of shingles, digest of the set, first shingles and group counts."""
+    """Each document's number of shingles, digest of the set, first shingles, group counts and sketch."""
     crowding = docs.sparkSession.sparkContext.broadcast(_crowding(docs, size))
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,11 +199,12 @@ def _features(docs: DataFrame, size: int, percent: int) -> DataFrame:
                     pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(first)), pa.int32()), pa.array(keys.view(np.int64))),
                     pa.array(list(least.view(np.int64)), pa.list_(pa.int64())),
                     pa.array([p.tobytes() for p in points.astype("<u4").reshape(-1, GROUPS)], pa.binary()),
+                    pa.array([s.tobytes() for s in sketches(hashes, row, batch.num_rows)], pa.binary()),
                 ],
-                ["id", "n_shingles", "digest", "digest2", "keys", "min_hashes", "point"],
+                ["id", "n_shingles", "digest", "digest2", "keys", "min_hashes", "point", "sketch"],
             )
 
-    return docs.select("id", "text").mapInArrow(measure, "id long, n_shingles long, digest long, digest2 long, keys array<long>, min_hashes array<long>, point binary")
+    return docs.select("id", "text").mapInArrow(measure, "id long, n_shingles long, digest long, digest2 long, keys array<long>, min_hashes array<long>, point binary, sketch binary")
 
 
 def both_sides(pairs: DataFrame, rows: DataFrame) -> DataFrame:
@@ -245,15 +269,18 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id: str =
     tiles = keyed.join(blocks, "key").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     tile = F.xxhash64("key", F.least(part, "other"), F.greatest(part, "other"))
     half = F.when(part == F.col("other"), 0).when(part < F.col("other"), 1).otherwise(2)
-    points = tiles.select("id", "component", half.alias("half"), tile.alias("tile")).join(filled.select("id", "point"), "id")
+    points = tiles.select("id", "component", half.alias("half"), tile.alias("tile")).join(filled.select("id", "point", "sketch"), "id")
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_keys(batches, "tile"):
             ids, component, half, key = (table[name].to_numpy() for name in ("id", "component", "half", "tile"))
             counts = np.frombuffer(b"".join(table["point"].to_pylist()), "<u4").reshape(-1, GROUPS)
+            sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint64).reshape(len(ids), -1)
+            sizes = counts.sum(axis=1, dtype=np.int64)
             left, right = block_pairs(counts, component, half, key, percent)
+            allowed = sketches_allow(sketch, sizes, left, right, percent)
+            left, right = left[allowed], right[allowed]
             one, other = ids[left], ids[right]
-            sizes = counts.sum(axis=1, dtype=np.int64)
             meetings = 1 + np.minimum(sizes[left], sizes[right]) // EXTRA
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in (np.minimum(one, other), np.maximum(one, other), meetings)], ["a", "b", "meetings"])
 

@@ -131,6 +131,30 @@ def test_tree_finds_all_pairs_that_counts_allow():
     assert {tuple(sorted(p)) for p in zip(left.tolist(), right.tolist())} == allowed and allowed
 
 
+def test_sketches_allow_all_similar_sets():
+    pick = np.random.default_rng(5)
+    base = pick.integers(0, 1 << 62, 400).astype(np.uint64)
+    sets = [np.append(base[gone:], pick.integers(0, 1 << 62, new).astype(np.uint64)) for gone, new in pick.integers(0, 90, (120, 2))]
+    sizes = np.array([len(s) for s in sets])
+    sketch = similar.sketches(np.concatenate(sets), np.repeat(np.arange(120), sizes), 120)
+    left, right = np.triu_indices(120, 1)
+    allowed = similar.sketches_allow(sketch, sizes, left, right, 80)
+    shared = np.array([len(np.intersect1d(sets[a], sets[b])) for a, b in zip(left, right)])
+    linked = 100 * shared >= 80 * (sizes[left] + sizes[right] - shared)
+    assert allowed[linked].all() and 0 < linked.sum() <= allowed.sum() < len(left)
+
+
+def test_few_texts_with_a_common_passage_are_compared(spark, monkeypatch):
+    """All 4950 pairs share 70 percent of their shingles, too few for a link."""
+    base = [f"b{k}" for k in range(330)]
+    rows = [(n, " ".join(base + [f"u{n}_{k}" for k in range(70)]), "") for n in range(100)]
+    compared, verified = [], similar.verified
+    monkeypatch.setattr(similar, "verified", lambda pairs, *rest: compared.append(pairs.count()) or verified(pairs, *rest))
+    found = similar.near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert all(r.component_id == r.doc_id for r in found)
+    assert sum(compared) < 500
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(k, k + 1) for k in range(10, 40)] + [(100, k) for k in range(101, 130)] + [(5, 5)]
     found = {r.id: r.component for r in components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
