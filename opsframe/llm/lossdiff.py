@@ -11,8 +11,9 @@ one place. A token's loss is a sum of terms that need the counts of one word or
 
 - The terms of the most frequent words and pairs (at most ``FREQUENT``) are sent to all tasks, which
   add them up for each text. None of these is shuffled, so no group of the shuffle is large.
-- The other words and pairs are dealt by their hash, counted there, and their terms are added up for
-  each document.
+- Most of the other words and pairs occur once in the corpus. Each text's sums take them all for such.
+- They are then dealt by their hash and counted. Those that do occur more than once yield a row for
+  each place, with what their terms differ by.
 """
 
 from __future__ import annotations
@@ -143,18 +144,23 @@ def score_texts(docs: DataFrame, target: DataFrame, pair_weight: float = 0.5, id
     counts = _count_frequent(marked, frequent)
     totals = counts[:, -1].tolist()
     known_terms = spark.sparkContext.broadcast(np.stack([terms(codes, c[:-1], c[-1], vocabulary, pair_weight) for c in counts]))
+    # Terms of a word and of a pair, by model and by whether the model has it never or once.
+    single = np.array([[terms(np.arange(2, dtype=np.uint64), n, total, vocabulary, pair_weight) for n in (0, 1)] for total in totals])
 
     def add_frequent(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row for each other word or pair, and one for each text with the sums of the frequent ones."""
+        """A row for each other word or pair, and one for each text with its sums, as if the others occurred nowhere else."""
         for batch in slices(batches, "text"):
             words = split_words(batch.column("text"))
             codes, row = grams(words)
             place, known = _places(frequent.value, codes)
+            rare, at = codes[~known], np.append(row[~known], np.arange(batch.num_rows))
+            ids, target = (batch.column(name).to_numpy(zero_copy_only=False) for name in ("id", "target"))
             sums = [np.bincount(row[known], x[place[known]], batch.num_rows) for x in known_terms.value]
+            pairs = np.bincount(row[~known], rare & np.uint64(1), batch.num_rows)
+            others = np.stack([np.bincount(row[~known], minlength=batch.num_rows) - pairs, pairs], 1)
+            sums = [x + (others * own).sum(axis=1) for x, own in zip(sums, (single[0, target.astype(int)], single[1, 1]))]
             sizes = np.diff(words.offsets)
             own = np.stack([*sums, sizes, sizes + 1], 1)
-            rare, at = codes[~known], np.append(row[~known], np.arange(batch.num_rows))
-            ids, target = (batch.column(name).to_numpy(zero_copy_only=False) for name in ("id", "target"))
             code = np.append(rare, mixed(ids.view(np.uint64)))
             lists = pa.ListArray.from_arrays(pa.array(np.append(np.zeros(len(rare)), np.arange(len(ids) + 1) * 4), pa.int32()), pa.array(own.ravel()))
             yield pa.RecordBatch.from_arrays(
@@ -163,20 +169,25 @@ def score_texts(docs: DataFrame, target: DataFrame, pair_weight: float = 0.5, id
             )
 
     def add_rare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Count each word or pair and add up its terms for each document."""
-        for table in whole_keys(batches, "code", 500_000):
+        """Count each word or pair. Those that occur again correct the sums of their documents."""
+        for table in whole_keys(batches, "code"):
             code, ids, target = (table[name].to_numpy() for name in ("code", "id", "target"))
             lists = table["sums"].combine_chunks()
             text = np.diff(lists.offsets.to_numpy()) > 0
             starts = np.flatnonzero(np.append(True, code[1:] != code[:-1]))
             lengths = np.diff(np.append(starts, len(code)))
+            counts = [np.add.reduceat(own, starts, dtype=np.int64) for own in (target & ~text, ~text)]
+            again = counts[1] > 1
+            place = np.repeat(again, lengths) & ~text
+            kind = (code[place] & 1, target[place].astype(int))
             values = np.zeros((len(code), 4))
-            for k, own in enumerate((target & ~text, ~text)):
-                count = np.add.reduceat(own, starts, dtype=np.int64)
-                values[:, k] = np.repeat(terms(code[starts].view(np.uint64), count, totals[k], vocabulary, pair_weight), lengths)
+            for k, (count, once) in enumerate(zip(counts, (single[0, kind[1], kind[0]], single[1, 1, kind[0]]))):
+                own = np.zeros(len(starts))
+                own[again] = terms(code[starts[again]].view(np.uint64), count[again], totals[k], vocabulary, pair_weight)
+                values[place, k] = np.repeat(own, lengths)[place] - once
             values[text] = lists.flatten().to_numpy().reshape(-1, 4)
-            found, number = np.unique(ids, return_inverse=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found), *[pa.array(np.bincount(number, v, len(found))) for v in values.T]], ["id", "t", "b", "words", "tokens"])
+            used = place | text
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (ids[used], *values[used].T)], ["id", "t", "b", "words", "tokens"])
 
     dealt = marked.mapInArrow(add_frequent, "code long, id long, target boolean, sums array<double>").repartition("code").sortWithinPartitions("code")
     added = dealt.mapInArrow(add_rare, "id long, t double, b double, words double, tokens double")

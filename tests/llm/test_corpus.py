@@ -317,6 +317,23 @@ def test_every_target_document_counts(spark):
     assert (found.count(), found.where("score = 0").count()) == (100_200, 100_200)
 
 
+def test_only_repeated_words_add_rows_after_the_shuffle(spark, monkeypatch):
+    """Each word and pair occurs once here, but for the last word of two texts and its pair with the boundary."""
+    rows = [(i, " ".join(f"w{i}_{k}" for k in range(40)) + " both" * (i < 2)) for i in range(50)]
+    docs, made = spark.createDataFrame(rows, "doc_id long, text string"), []
+    plain = type(docs).mapInArrow
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda *given: made.append(plain(*given)) or made[-1])
+    # With one task, each text would have one row in any case.
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        lossdiff.score_texts(docs, docs.select("doc_id"))
+        assert made[-1].count() == len(rows) + 4
+    finally:
+        spark.conf.set(coalesce, before)
+
+
 def test_losses_are_the_same_when_no_target_ids_are_sent(spark, docs, monkeypatch):
     target = docs.where("doc_id % 2 = 0").select("doc_id")
     sent = lossdiff.score_texts(docs, target).collect()
