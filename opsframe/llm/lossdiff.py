@@ -12,8 +12,9 @@ one place. A token's loss is a sum of terms that need the counts of one word or
 - The terms of the most frequent words and pairs (at most ``FREQUENT``) are sent to all tasks, which
   add them up for each text. None of these is shuffled, so no group of the shuffle is large.
 - Most of the other words and pairs occur once in the corpus. Each text's sums take them all for such.
-- They are then dealt by their hash and counted. Those that do occur more than once yield a row for
-  each place, with what their terms differ by.
+- They are then dealt by their hash into parts and counted. A slice of texts sends one or two rows to
+  a part, not one for each word. Those that do occur more than once yield a row for each place, with
+  what their terms differ by. The number of parts follows the corpus, so each part fits into memory.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +39,8 @@ SLICE = 2 << 20
 HELD_WORDS = 1 << 20
 ADDED = 0.1
 NO_ID = -(1 << 63)
+#: About so many words and pairs are counted at a time after the shuffle.
+PART = 1 << 19
 #: So many ids of target documents are sent to all tasks at most; more are joined in a shuffle.
 SENT_IDS = 1 << 21
 
@@ -61,8 +65,22 @@ def terms(codes: np.ndarray, counts: np.ndarray, total: float, vocabulary: int,
     return np.where(codes & np.uint64(1), -pair_weight * np.log(counts + ADDED), word)
 
 
+def _parts(codes: np.ndarray, parts: int) -> np.ndarray:
+    """Which of ``parts`` equal ranges each code is in."""
+    return ((codes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+
+
+def _packed(values: np.ndarray, starts: np.ndarray) -> list[bytes]:
+    """The bytes of the values from each start, the first of which is 0, up to the next."""
+    return [x.tobytes() for x in np.split(values, starts)[1:]]
+
+
+def _unpacked(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
+
+
 def _places(frequent: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each code stands among the frequent ones, and whether it does."""
+    """Where each code stands among the frequent ones, and whether it does. This is much faster for codes in order."""
     place = np.minimum(np.searchsorted(frequent, codes), len(frequent) - 1)
     return place, frequent[place] == codes
 
@@ -73,7 +91,9 @@ def _count_vocabulary(docs: DataFrame) -> int:
     def differing(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = np.zeros(0, np.uint64)
         for batch in slices(batches, "text", SLICE):
-            held = np.union1d(held, split_words(batch.column("text")).hash & ~np.uint64(1))
+            # Sorting finds the different ones in less time than the hash table of np.unique.
+            held = np.sort(np.append(held, split_words(batch.column("text")).hash & ~np.uint64(1)))
+            held = held[np.append(True, held[1:] != held[:-1])[: len(held)]]
             if len(held) >= HELD_WORDS:
                 yield pa.RecordBatch.from_arrays([pa.array(held.view(np.int64))], ["code"])
                 held = held[:0]
@@ -110,13 +130,14 @@ def _count_frequent(docs: DataFrame, frequent: Broadcast) -> np.ndarray:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         size = len(frequent.value)
         counts = np.zeros((2, size + 1), np.int64)
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE):
             codes, row = grams(split_words(batch.column("text")))
             target = batch.column("target").to_numpy(zero_copy_only=False)[row]
-            place, known = _places(frequent.value, codes)
-            for sums, chosen in zip(counts, (target, np.ones(len(row), bool))):
-                sums[:size] += np.bincount(place[known & chosen], minlength=size)
-                sums[size] += np.count_nonzero(chosen) // 2
+            for sums, chosen in zip(counts, (codes[target], codes)):
+                different, often = np.unique(chosen, return_counts=True)
+                place, known = _places(frequent.value, different)
+                sums[place[known]] += often[known]
+                sums[size] += len(chosen) // 2
         used = np.flatnonzero(counts[1])
         yield pa.RecordBatch.from_arrays([pa.array(x) for x in (used, counts[0, used], counts[1, used])], ["place", "target", "background"])
 
@@ -146,50 +167,65 @@ def score_texts(docs: DataFrame, target: DataFrame, pair_weight: float = 0.5, id
     known_terms = spark.sparkContext.broadcast(np.stack([terms(codes, c[:-1], c[-1], vocabulary, pair_weight) for c in counts]))
     # Terms of a word and of a pair, by model and by whether the model has it never or once.
     single = np.array([[terms(np.arange(2, dtype=np.uint64), n, total, vocabulary, pair_weight) for n in (0, 1)] for total in totals])
+    parts = 1 + int(2 * totals[1] - counts[1, :-1].sum()) // PART
 
     def add_frequent(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row for each other word or pair, and one for each text with its sums, as if the others occurred nowhere else."""
-        for batch in slices(batches, "text"):
+        """Rows of many other words or pairs each, and one of all texts with their sums, as if the others occurred nowhere else."""
+        for batch in slices(batches, "text", SLICE):
             words = split_words(batch.column("text"))
             codes, row = grams(words)
-            place, known = _places(frequent.value, codes)
-            rare, at = codes[~known], np.append(row[~known], np.arange(batch.num_rows))
+            order = np.argsort(codes)
+            place, known = np.empty(len(codes), np.int64), np.empty(len(codes), bool)
+            place[order], known[order] = _places(frequent.value, codes[order])
+            rare, at = codes[~known], row[~known]
             ids, target = (batch.column(name).to_numpy(zero_copy_only=False) for name in ("id", "target"))
             sums = [np.bincount(row[known], x[place[known]], batch.num_rows) for x in known_terms.value]
-            pairs = np.bincount(row[~known], rare & np.uint64(1), batch.num_rows)
-            others = np.stack([np.bincount(row[~known], minlength=batch.num_rows) - pairs, pairs], 1)
+            pairs = np.bincount(at, rare & np.uint64(1), batch.num_rows)
+            others = np.stack([np.bincount(at, minlength=batch.num_rows) - pairs, pairs], 1)
             sums = [x + (others * own).sum(axis=1) for x, own in zip(sums, (single[0, target.astype(int)], single[1, 1]))]
             sizes = np.diff(words.offsets)
             own = np.stack([*sums, sizes, sizes + 1], 1)
-            code = np.append(rare, mixed(ids.view(np.uint64)))
-            lists = pa.ListArray.from_arrays(pa.array(np.append(np.zeros(len(rare)), np.arange(len(ids) + 1) * 4), pa.int32()), pa.array(own.ravel()))
+            # A row holds words and pairs of one part, all from target documents or all from others.
+            key = (2 * _parts(rare, parts) + target[at]).astype(np.min_scalar_type(2 * parts))
+            order = np.argsort(key, kind="stable")
+            key = key[order]
+            starts = np.flatnonzero(np.append(len(key) > 0, key[1:] != key[:-1]))
+            # The texts go to any part, which their words choose, so that no part gets many of them.
+            home = _parts(np.bitwise_xor.reduce(codes, keepdims=True), parts)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(code.view(np.int64)), pa.array(ids[at]), pa.array(target[at]), lists],
-                ["code", "id", "target", "sums"],
+                [
+                    pa.array(np.append(key[starts] // 2, home).astype(np.int64)),
+                    pa.array(np.append(key[starts] % 2, 0).astype(bool)),
+                    pa.array([*_packed(rare[order], starts), None], pa.binary()),
+                    pa.array([*_packed(ids[at[order]], starts), ids.tobytes()], pa.binary()),
+                    pa.array([*[None] * len(starts), own.tobytes()], pa.binary()),
+                ],
+                ["part", "target", "codes", "ids", "sums"],
             )
 
     def add_rare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Count each word or pair. Those that occur again correct the sums of their documents."""
-        for table in whole_keys(batches, "code"):
-            code, ids, target = (table[name].to_numpy() for name in ("code", "id", "target"))
-            lists = table["sums"].combine_chunks()
-            text = np.diff(lists.offsets.to_numpy()) > 0
-            starts = np.flatnonzero(np.append(True, code[1:] != code[:-1]))
+        added = lambda ids, values: pa.RecordBatch.from_arrays([pa.array(x) for x in (ids, *values.T)], ["id", "t", "b", "words", "tokens"])
+        for table in whole_keys(batches, "part", 1):
+            texts, lists = (table.filter(chosen(table["sums"])) for chosen in (pc.is_valid, pc.is_null))
+            yield added(_unpacked(texts["ids"], np.int64), _unpacked(texts["sums"], np.float64).reshape(-1, 4))
+            code = _unpacked(lists["codes"], np.uint64)
+            order = np.argsort(code)
+            code = code[order]
+            target = np.repeat(lists["target"].to_numpy(), pc.binary_length(lists["codes"]).to_numpy() // 8)[order]
+            starts = np.flatnonzero(np.append(len(code) > 0, code[1:] != code[:-1]))
             lengths = np.diff(np.append(starts, len(code)))
-            counts = [np.add.reduceat(own, starts, dtype=np.int64) for own in (target & ~text, ~text)]
-            again = counts[1] > 1
-            place = np.repeat(again, lengths) & ~text
-            kind = (code[place] & 1, target[place].astype(int))
-            values = np.zeros((len(code), 4))
-            for k, (count, once) in enumerate(zip(counts, (single[0, kind[1], kind[0]], single[1, 1, kind[0]]))):
-                own = np.zeros(len(starts))
-                own[again] = terms(code[starts[again]].view(np.uint64), count[again], totals[k], vocabulary, pair_weight)
-                values[place, k] = np.repeat(own, lengths)[place] - once
-            values[text] = lists.flatten().to_numpy().reshape(-1, 4)
-            used = place | text
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (ids[used], *values[used].T)], ["id", "t", "b", "words", "tokens"])
-
-    dealt = marked.mapInArrow(add_frequent, "code long, id long, target boolean, sums array<double>").repartition("code").sortWithinPartitions("code")
+            again = lengths > 1
+            place, lengths = np.repeat(again, lengths), lengths[again]
+            kind = (code[place] & np.uint64(1)).astype(int)
+            once = (single[0, target[place].astype(int), kind], single[1, 1, kind])
+            values = np.zeros((len(kind), 4))
+            for k, count in enumerate((np.add.reduceat(target, starts, dtype=np.int64)[again], lengths)):
+                values[:, k] = np.repeat(terms(code[starts[again]], count, totals[k], vocabulary, pair_weight), lengths) - once[k]
+            yield added(_unpacked(lists["ids"], np.int64)[order[place]], values)
+
+    listed = marked.mapInArrow(add_frequent, "part long, target boolean, codes binary, ids binary, sums binary")
+    dealt = listed.repartition("part").sortWithinPartitions("part")
     added = dealt.mapInArrow(add_rare, "id long, t double, b double, words double, tokens double")
     sums = added.groupBy("id").agg(*[F.sum(c).alias(c) for c in ("t", "b", "words", "tokens")])
     # Sums of real numbers depend on their order in the last digits, which are rounded away.

@@ -341,6 +341,24 @@ def test_losses_are_the_same_when_no_target_ids_are_sent(spark, docs, monkeypatc
     assert sorted(lossdiff.score_texts(docs, target).collect(), key=lambda r: r.doc_id) == sorted(sent, key=lambda r: r.doc_id)
 
 
+def test_rare_words_share_rows_in_the_shuffle(spark, monkeypatch):
+    """Each text has 40 words of its own, and none of them needs a row for itself."""
+    rows = [(i, " ".join(f"w{i}_{k}" for k in range(40))) for i in range(50)]
+    docs, made = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), []
+    plain = type(docs).mapInArrow
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda *given: made.append(plain(*given)) or made[-1])
+    lossdiff.score_texts(docs, docs.where("doc_id < 9").select("doc_id"))
+    assert made[-2].count() <= len(rows)
+
+
+def test_losses_are_the_same_in_many_parts(spark, docs, monkeypatch):
+    monkeypatch.setattr(lossdiff, "FREQUENT", 20)
+    target = docs.where("doc_id % 2 = 0").select("doc_id")
+    whole = lossdiff.score_texts(docs, target).collect()
+    monkeypatch.setattr(lossdiff, "PART", 10)
+    assert sorted(lossdiff.score_texts(docs, target).collect(), key=lambda r: r.doc_id) == sorted(whole, key=lambda r: r.doc_id)
+
+
 def test_losses_equal_a_plain_count(spark, texts, monkeypatch):
     """Few words are frequent here, so most are counted after the shuffle."""
     monkeypatch.setattr(lossdiff, "FREQUENT", 20)
