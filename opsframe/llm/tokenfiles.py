@@ -94,7 +94,11 @@ def json_encoder(definition: str) -> Callable[[pa.Array], tuple[np.ndarray, np.n
     _free_arrays_at_once()
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
-    return PieceEncoder(lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+    # A byte-level token is written with one character for each of its bytes.
+    sizes = np.zeros(max(tokenizer.get_vocab().values(), default=0) + 1, np.int64)
+    for token, id in tokenizer.get_vocab(with_added_tokens=False).items():
+        sizes[id] = len(token)
+    return PieceEncoder(lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)], sizes)
 
 
 _ENCODERS: dict[str, Callable] = {}

@@ -192,6 +192,27 @@ def test_token_file_gives_back_all_documents_and_single_tokens(spark, docs, text
     assert [tokenfiles.token_at(levels, k) for k in range(0, 3000, 7)] == ids[::7].tolist()
 
 
+def test_new_words_are_encoded_many_in_a_row(texts):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    with open(path) as file:
+        encoder = tokenfiles.json_encoder(file.read())
+    known, encode, given = Tokenizer.from_file(path), encoder.encode, []
+    encoder.encode = lambda pieces: given.extend(pieces) or encode(pieces)
+    words = " ".join(f"w{chr(97 + k % 26)}{k}é" for k in range(5000))
+    odd = [" a", " ", "  b ", " \u00a0c", " d\u3000", "e\n f", " g\n", "h à\u2003 i", " 's 're", "\u0085 j"]
+    ids, ends = encoder(pa.array([words]))
+    assert ids.tolist() == known.encode(words, add_special_tokens=False).ids and len(given) < 50
+    # With sizes that do not fit the ids, pieces are encoded one by one.
+    for sizes in (encoder.sizes, encoder.sizes + 1):
+        encoder.sizes = sizes
+        encoder._forget()
+        ids, ends = encoder(pa.array(texts + odd))
+        for text, begin, end in zip(texts + odd, ends, ends[1:]):
+            assert ids[begin:end].tolist() == known.encode(text or "", add_special_tokens=False).ids
+
+
 def test_largest_shard_is_as_small_as_can_be(docs, texts):
     rows = shards.assign_shards(docs, 4).collect()
     sizes, first = defaultdict(int), {}
